@@ -35,20 +35,14 @@ def select_events(events: DataFrame, name: str = "player_hurt") -> DataFrame:
     return events_of(events, name).select(*EVENT_COLUMNS)
 
 
-def game_state(rounds: DataFrame, kills: DataFrame, team_size: int = TEAM_SIZE) -> DataFrame:
-    """Players alive per side at each round start and after each death.
+def kill_states(kills: DataFrame, team_size: int = TEAM_SIZE) -> DataFrame:
+    """Players alive per side right after each kill row, in kill order.
 
     The running count advances row by row (a ROWS frame over tick, then
-    seq), so two deaths on one tick give two rows. Other or null victim sides
-    lower nothing; counts are not clamped.
+    seq), so two deaths on one tick give two rows; ``pos`` is the row's
+    place in that order within its round. Other or null victim sides lower
+    nothing; counts are not clamped.
     """
-    starts = rounds.select(
-        "demo_key",
-        F.col("round_num").cast("bigint").alias("round_num"),
-        F.col("start").cast("bigint").alias("tick"),
-        F.lit(team_size).alias("ct_alive"),
-        F.lit(team_size).alias("t_alive"),
-    )
     running = (
         Window.partitionBy("demo_key", "round_num")
         .orderBy("tick", "seq")
@@ -60,13 +54,27 @@ def game_state(rounds: DataFrame, kills: DataFrame, team_size: int = TEAM_SIZE)
         died = F.sum(F.when(side == code, 1).otherwise(0)).over(running)
         return (F.lit(team_size) - died).cast("int")
 
-    deaths = kills.select(
+    return kills.select(
         "demo_key",
         F.col("round_num").cast("bigint").alias("round_num"),
         F.col("tick").cast("bigint").alias("tick"),
+        "seq",
+        F.count(F.lit(1)).over(running).alias("pos"),
         alive("ct").alias("ct_alive"),
         alive("t").alias("t_alive"),
     )
+
+
+def game_state(rounds: DataFrame, kills: DataFrame, team_size: int = TEAM_SIZE) -> DataFrame:
+    """Players alive per side at each round start and after each death."""
+    starts = rounds.select(
+        "demo_key",
+        F.col("round_num").cast("bigint").alias("round_num"),
+        F.col("start").cast("bigint").alias("tick"),
+        F.lit(team_size).alias("ct_alive"),
+        F.lit(team_size).alias("t_alive"),
+    )
+    deaths = kill_states(kills, team_size).select("demo_key", "round_num", "tick", "ct_alive", "t_alive")
     return starts.unionByName(deaths)
 
 

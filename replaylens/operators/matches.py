@@ -135,43 +135,57 @@ def freeze_equipment(ticks: DataFrame, rounds: DataFrame) -> DataFrame:
     )
 
 
-def replay_rejects(
-    listed: DataFrame,
-    replay_files: DataFrame,
-    tick_facts: DataFrame,
-    teams: DataFrame,
-    equipment: DataFrame,
-    ids: DataFrame,
-) -> DataFrame:
-    """One row per (listed replay, reason) for every reason that applies.
-
-    The checks mirror what makes a single replay unprocessable, so one bad
-    file is set aside while the rest of the batch loads.
+REASONS = (DECODE_ERROR, TEAMS_LT_2, EQUIP_OVERFLOW, TICKS_LT_8, SIDE_MISSING, ID_COLLISION)
+
+
+def replay_status(replay_files: DataFrame, summary: DataFrame, equipment: DataFrame,
+                  pin_digits: int = 4) -> DataFrame:
+    """One row per listed replay: identity, metadata and every reject flag.
+
+    Built from three per-replay aggregates joined on ``demo_key``: the tick
+    summary (row count, overflow and the two clans in one pass, since the
+    ranking window and the aggregate share one partitioning), the freeze-end
+    sides, and the file listing itself. ``accepted`` is true when no reason
+    applies. Rejected replays are set aside instead of failing the batch.
     """
+    clan = F.col("team_clan_name")
+    valid = clan.isNotNull() & (clan != "")
+    order = Window.partitionBy("demo_key").orderBy(valid.desc(), F.col("first_seq"))
+    ranked = summary.withColumn("valid", valid).withColumn("rank", F.row_number().over(order))
+    per_replay = ranked.groupBy("demo_key").agg(
+        F.max(F.when(F.col("valid") & (F.col("rank") == 1), clan)).alias("team1"),
+        F.max(F.when(F.col("valid") & (F.col("rank") == 2), clan)).alias("team2"),
+        F.sum("rows").alias("tick_rows"),
+        F.max("overflow").alias("overflow"),
+    )
     sides = equipment.groupBy("demo_key").agg(
         F.max(F.col("ct_equip_value").isNotNull()).alias("has_ct"),
         F.max(F.col("t_equip_value").isNotNull()).alias("has_t"),
     )
-    files = replay_files.select("demo_key", "decoder_error", "map_name")
+    listed = scan_replays(replay_files).join(
+        replay_files.select("demo_key", "map_name", "decoder_error"), "demo_key"
+    )
     flags = (
-        listed.select("demo_key")
-        .join(files, "demo_key", "left")
-        .join(tick_facts, "demo_key", "left")
-        .join(teams, "demo_key", "left")
+        listed.join(per_replay, "demo_key", "left")
         .join(sides, "demo_key", "left")
-        .join(ids, "demo_key", "left")
-        .select(
-            "demo_key",
+        .withColumn(
             "match_id",
-            (F.col("decoder_error").isNotNull() | F.col("map_name").isNull()).alias(DECODE_ERROR),
-            F.col("team2").isNull().alias(TEAMS_LT_2),
-            F.coalesce(F.col("overflow"), F.lit(False)).alias(EQUIP_OVERFLOW),
-            (F.coalesce(F.col("tick_rows"), F.lit(0)) < 8).alias(TICKS_LT_8),
-            (~(F.coalesce(F.col("has_ct"), F.lit(False)) & F.coalesce(F.col("has_t"), F.lit(False)))).alias(SIDE_MISSING),
+            F.concat(
+                F.col("tournament_id"), F.lit("-"), F.col("map_name"), F.lit("-"),
+                F.col("team1"), F.lit("-vs-"), F.col("team2"), F.lit("-"),
+                match_pin("demo_key", pin_digits),
+            ),
+        )
+        .withColumn(DECODE_ERROR, F.col("decoder_error").isNotNull() | F.col("map_name").isNull())
+        .withColumn(TEAMS_LT_2, F.col("team2").isNull())
+        .withColumn(EQUIP_OVERFLOW, F.coalesce(F.col("overflow"), F.lit(False)))
+        .withColumn(TICKS_LT_8, F.coalesce(F.col("tick_rows"), F.lit(0)) < 8)
+        .withColumn(
+            SIDE_MISSING,
+            ~(F.coalesce(F.col("has_ct"), F.lit(False)) & F.coalesce(F.col("has_t"), F.lit(False))),
         )
     )
-    basic = [DECODE_ERROR, TEAMS_LT_2, EQUIP_OVERFLOW, TICKS_LT_8, SIDE_MISSING]
-    clean = ~F.greatest(*[F.col(r) for r in basic])
+    clean = ~F.greatest(*[F.col(r) for r in REASONS[:-1]])
     # Among replays with no other reason, ids shared by two or more collide.
     # An aggregate (partial, map-side) rather than a window keeps any one id
     # from gathering its rows in a single task.
@@ -179,28 +193,34 @@ def replay_rejects(
         flags.where(clean).groupBy("match_id").count()
         .where(F.col("count") > 1).select("match_id", F.lit(True).alias("shared"))
     )
-    flags = flags.join(shared, "match_id", "left").withColumn(
-        ID_COLLISION, clean & F.coalesce(F.col("shared"), F.lit(False))
+    return (
+        flags.join(shared, "match_id", "left")
+        .withColumn(ID_COLLISION, clean & F.coalesce(F.col("shared"), F.lit(False)))
+        .withColumn("accepted", ~F.greatest(*[F.col(r) for r in REASONS]))
+        .select(
+            "demo_key", "path", "tournament_id", "file_name", "date", "length",
+            "map_name", "team1", "team2", "match_id", *REASONS, "accepted",
+        )
     )
-    reasons = F.array(*[F.when(F.col(r), F.lit(r)) for r in basic + [ID_COLLISION]])
-    return flags.select(
+
+
+def replay_rejects(status: DataFrame) -> DataFrame:
+    """One row per (listed replay, reason) for every reason that applies."""
+    reasons = F.array(*[F.when(F.col(r), F.lit(r)) for r in REASONS])
+    return status.where(~F.col("accepted")).select(
         "demo_key", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason")
     )
 
 
-def accepted_keys(listed: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Listed replays with no reject row."""
-    return listed.select("demo_key").join(rejects.select("demo_key"), "demo_key", "left_anti")
+def accepted_keys(status: DataFrame) -> DataFrame:
+    """Listed replays with no reject reason."""
+    return status.where(F.col("accepted")).select("demo_key")
 
 
-def matches(listed: DataFrame, replay_files: DataFrame, teams: DataFrame, ids: DataFrame, accepted: DataFrame) -> DataFrame:
+def matches(status: DataFrame) -> DataFrame:
     """One metadata row per accepted match."""
-    return (
-        listed.join(accepted, "demo_key", "left_semi")
-        .join(ids, "demo_key")
-        .join(teams, "demo_key")
-        .join(replay_files.select("demo_key", "map_name"), "demo_key")
-        .select("match_id", "tournament_id", "date", "team1", "team2", "map_name")
+    return status.where(F.col("accepted")).select(
+        "match_id", "tournament_id", "date", "team1", "team2", "map_name"
     )
 
 

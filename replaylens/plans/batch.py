@@ -63,37 +63,37 @@ class ReplayBatch:
     def equipment(self) -> DataFrame:
         return M.freeze_equipment(self.raw("raw_ticks"), self.raw("raw_rounds"))
 
+    @cached_property
+    def status(self) -> DataFrame:
+        """One row per listed replay with its id, metadata and reject flags."""
+        return M.replay_status(self.raw("replay_files"), self.tick_summary, self.equipment, self.pin_digits)
+
     @cached_property
     def match_ids(self) -> DataFrame:
-        return M.match_ids(self.listed, self.raw("replay_files"), self.teams, self.pin_digits)
+        return self.status.select("demo_key", "match_id")
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return M.replay_rejects(
-            self.listed, self.raw("replay_files"), self.tick_facts,
-            self.teams, self.equipment, self.match_ids,
-        )
+        return M.replay_rejects(self.status)
 
     @cached_property
     def accepted_keys(self) -> DataFrame:
-        return M.accepted_keys(self.listed, self.rejects)
+        return M.accepted_keys(self.status)
 
     @cached_property
     def accepted_ids(self) -> DataFrame:
         """(demo_key, match_id) of accepted replays."""
-        return self.match_ids.join(self.accepted_keys, "demo_key", "left_semi")
+        return self.status.where("accepted").select("demo_key", "match_id")
 
     @cached_property
     def matches(self) -> DataFrame:
-        return M.matches(self.listed, self.raw("replay_files"), self.teams, self.match_ids, self.accepted_keys)
+        return M.matches(self.status)
 
     @cached_property
     def replay_info(self) -> DataFrame:
-        """(demo_key, tournament_id, map_name, date, match_id) of accepted replays."""
-        return (
-            self.listed.select("demo_key", "tournament_id", "date")
-            .join(self.accepted_ids, "demo_key")
-            .join(self.raw("replay_files").select("demo_key", "map_name"), "demo_key")
+        """(demo_key, tournament_id, date, match_id, map_name, team1, team2) of accepted replays."""
+        return self.status.where("accepted").select(
+            "demo_key", "tournament_id", "date", "match_id", "map_name", "team1", "team2"
         )
 
     # -- accepted, deduplicated raw rows ---------------------------------

@@ -14,6 +14,7 @@ from replaylens.operators import combat as K
 from replaylens.operators import grenades as G
 from replaylens.operators import matches as M
 from replaylens.operators import rounds as R
+from replaylens.operators import stats as T
 from replaylens.plans.batch import ReplayBatch
 from replaylens.sources import schemas as S
 
@@ -164,3 +165,198 @@ def clean_smokes(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_bomb_events(spark: SparkSession, folder: str) -> DataFrame:
     return C.clean_bomb_events(_batch(spark, folder).raw("raw_bomb"))
+
+
+# -- analysis reports over accepted matches ----------------------------------
+def _round_winners(b: ReplayBatch) -> DataFrame:
+    """(demo_key, round_num, winner, winner_team_name) of each counted round row."""
+    return R.round_winner(b.last_rounds(), b.anchors).select(
+        "demo_key", "round_num", "winner", "winner_team_name"
+    )
+
+
+def _plants(b: ReplayBatch) -> DataFrame:
+    return K.events_of(b.raw("raw_game_events"), "bomb_planted")
+
+
+def _shots_once(b: ReplayBatch) -> DataFrame:
+    return K.shots(b.accepted("raw_game_events"), b.accepted("raw_player_state"))
+
+
+def _grenades_once(b: ReplayBatch) -> DataFrame:
+    return G.he_grenades(b.accepted("raw_game_events"), b.accepted("raw_smokes"))
+
+
+def side_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of rounds won by each side on each map."""
+    b = _batch(spark, folder)
+    return T.side_win_rates(b.last_rounds(), b.replay_info)
+
+
+def round_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """How long rounds last after freeze end on each map."""
+    b = _batch(spark, folder)
+    return T.round_duration_stats(b.last_rounds(), b.replay_info)
+
+
+def daily_match_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted matches per day and map."""
+    return T.daily_match_counts(_batch(spark, folder).matches)
+
+
+def damage_by_hitgroup(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits and damage per weapon and body part."""
+    return T.damage_by_hitgroup(_batch(spark, folder).accepted("raw_damages"))
+
+
+def weapon_kill_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Kills and headshots per weapon on each map."""
+    b = _batch(spark, folder)
+    return T.weapon_kill_counts(b.accepted("raw_kills"), b.replay_info)
+
+
+def kill_position_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Death counts on a 250-unit grid of each map."""
+    b = _batch(spark, folder)
+    return T.kill_position_grid(b.accepted("raw_kills"), b.replay_info)
+
+
+def friendly_fire(spark: SparkSession, folder: str) -> DataFrame:
+    """Damage and kills each player dealt to teammates, per match."""
+    b = _batch(spark, folder)
+    return T.friendly_fire(b.accepted("raw_damages"), b.accepted("raw_kills"))
+
+
+def multi_kill_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounds in which one player killed three or more enemies."""
+    return T.multi_kill_rounds(_batch(spark, folder).accepted("raw_kills"))
+
+
+def player_match_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Kills, deaths, assists, damage and damage per round per player and match."""
+    b = _batch(spark, folder)
+    return T.player_match_stats(
+        b.accepted("raw_ticks"), b.accepted("raw_kills"), b.accepted("raw_damages"), b.accepted("raw_rounds")
+    )
+
+
+def player_career_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Career totals per player id."""
+    b = _batch(spark, folder)
+    return T.player_career_stats(
+        b.accepted("raw_ticks"), b.accepted("raw_kills"), b.accepted("raw_damages"), b.accepted("raw_rounds")
+    )
+
+
+def opening_duels(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounds each player opened with a kill or died first in, per match."""
+    return T.opening_duels(_batch(spark, folder).accepted("raw_kills"))
+
+
+def entry_kill_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the clan drawing first blood wins the round."""
+    b = _batch(spark, folder)
+    return T.entry_kill_conversion(b.accepted("raw_kills"), _round_winners(b))
+
+
+def tournament_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Files listed, accepted and rejected per tournament, with rounds and kills."""
+    b = _batch(spark, folder)
+    return T.tournament_summary(b.status, b.accepted("raw_rounds"), b.accepted("raw_kills"))
+
+
+def _scores(b: ReplayBatch) -> DataFrame:
+    info = b.replay_info.select("demo_key", "match_id", "team1", "team2")
+    return T.match_scores(info, _round_winners(b))
+
+
+def match_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Final score of each match in rounds won by each clan, and the winner."""
+    return _scores(_batch(spark, folder))
+
+
+def team_map_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches played, won, lost and tied per clan and map."""
+    b = _batch(spark, folder)
+    return T.team_map_results(_scores(b), b.matches)
+
+
+def team_rosters(spark: SparkSession, folder: str) -> DataFrame:
+    """Players each clan fielded in each tournament."""
+    b = _batch(spark, folder)
+    return T.team_rosters(b.accepted("raw_ticks", once=False), b.replay_info)
+
+
+def player_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """Names and clans per player id, and when it was seen."""
+    b = _batch(spark, folder)
+    return T.player_identity(b.accepted("raw_ticks", once=False), b.replay_info)
+
+
+def economy_round_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """CT win share by equipment gap at freeze end."""
+    b = _batch(spark, folder)
+    return T.economy_round_outcomes(b.last_rounds(), b.equipment)
+
+
+def bomb_site_preference(spark: SparkSession, folder: str) -> DataFrame:
+    """Where bombs get planted per map and how often that wins for terrorists."""
+    b = _batch(spark, folder)
+    sites = R.plant_sites(b.raw("raw_rounds"), _plants(b))
+    return T.bomb_site_preference(b.last_rounds(), sites, b.replay_info)
+
+
+def pistol_round_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the pistol round winner also takes the next two rounds."""
+    return T.pistol_round_conversion(_round_winners(_batch(spark, folder)))
+
+
+def man_advantage_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the side first up in numbers wins the round."""
+    b = _batch(spark, folder)
+    states = K.kill_states(b.accepted("raw_kills", once=False))
+    return T.man_advantage_conversion(states, b.last_rounds())
+
+
+def clutch_situations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounds where one side was down to one player against two or more."""
+    b = _batch(spark, folder)
+    states = K.kill_states(b.accepted("raw_kills", once=False))
+    return T.clutch_situations(states, b.last_rounds())
+
+
+def trade_kills(spark: SparkSession, folder: str) -> DataFrame:
+    """Enemy kills whose killer was killed back within five seconds."""
+    return T.trade_kills(_batch(spark, folder).accepted("raw_kills"))
+
+
+def smoke_pop_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of explosive grenades bursting inside a live smoke, per map."""
+    b = _batch(spark, folder)
+    return T.smoke_pop_rate(_grenades_once(b), b.replay_info)
+
+
+def utility_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Grenades thrown per player and match, with explosive damage and smokes burst."""
+    b = _batch(spark, folder)
+    return T.utility_usage(
+        b.accepted("raw_smokes"), b.accepted("raw_infernos"), b.accepted("raw_game_events"), _grenades_once(b)
+    )
+
+
+def shot_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per weapon: hits, airborne and flashed shots, mean accuracy penalty."""
+    return T.shot_profile(_shots_once(_batch(spark, folder)))
+
+
+def shot_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Player-matches with an unusually high hit rate, as leads for review."""
+    return T.shot_outliers(_shots_once(_batch(spark, folder)))
+
+
+def match_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """One ordered feed per round of kills, plants, grenades, smokes and fires."""
+    b = _batch(spark, folder)
+    return T.match_timeline(
+        b.accepted("raw_kills"), b.accepted("raw_game_events"), b.accepted("raw_smokes"), b.accepted("raw_infernos")
+    )

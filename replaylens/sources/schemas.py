@@ -143,7 +143,12 @@ PROBLEM_SCHEMA = T.StructType([
 def validate_raw_schemas(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per required column missing from its table or of an unusable type."""
     rows = schema_problems({name: df.schema for name, df in tables.items()})
-    return spark.createDataFrame(rows, PROBLEM_SCHEMA)
+    # Built from literals on the JVM side: a Python-list frame would start
+    # Python workers just to return a handful of rows.
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast("string").alias(f.name) for f in PROBLEM_SCHEMA.fields])
+    structs = [F.struct(*[F.lit(v).alias(f.name) for v, f in zip(row, PROBLEM_SCHEMA.fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
 
 
 class RawSchemaError(ValueError):
