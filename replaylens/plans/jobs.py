@@ -14,6 +14,9 @@ from replaylens.operators import combat as K
 from replaylens.operators import grenades as G
 from replaylens.operators import matches as M
 from replaylens.operators import rounds as R
+from replaylens.operators import graph as GR
+from replaylens.operators import models as ML
+from replaylens.operators import sketches as A
 from replaylens.operators import stats as T
 from replaylens.plans.batch import ReplayBatch
 from replaylens.sources import schemas as S
@@ -360,3 +363,40 @@ def match_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return T.match_timeline(
         b.accepted("raw_kills"), b.accepted("raw_game_events"), b.accepted("raw_smokes"), b.accepted("raw_infernos")
     )
+
+
+# -- approximate, learned and graph reports ------------------------------------
+def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct players per tournament."""
+    b = _batch(spark, folder)
+    return A.approx_distinct_players(b.accepted("raw_ticks", once=False), b.replay_info)
+
+
+def approx_entry_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentiles of the opening-kill delay per map."""
+    b = _batch(spark, folder)
+    entries = K.entry_kills(b.accepted("raw_kills", once=False), b.accepted("raw_rounds", once=False))
+    return A.approx_entry_delay_quantiles(entries, b.replay_info)
+
+
+def approx_top_shooters(spark: SparkSession, folder: str) -> DataFrame:
+    """The players who fired most often."""
+    return A.approx_top_shooters(_batch(spark, folder).accepted("raw_game_events"))
+
+
+def round_win_model(spark: SparkSession, folder: str) -> DataFrame:
+    """P(CT wins) per held-out round from both sides' equipment value."""
+    b = _batch(spark, folder)
+    examples = ML.round_win_examples(b.last_rounds(), b.equipment, b.accepted_ids)
+    return ML.round_win_model(examples)
+
+
+def death_hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight k-means hot spots of death positions per map."""
+    b = _batch(spark, folder)
+    return ML.death_hotspot_clusters(spark, b.accepted("raw_kills"), b.replay_info)
+
+
+def teammate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Communities of players linked by sharing a clan in some match."""
+    return GR.teammate_components(_batch(spark, folder).accepted("raw_ticks", once=False))

@@ -34,3 +34,35 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir() or None
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure reliable checkpoints have a folder, and return it.
+
+    Uses the folder already set on the context, else the session's
+    ``spark.checkpoint.dir``. Only when neither is set (a local run or a
+    test) does it create a fresh local folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="replaylens-checkpoints-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new, empty folder for one run's outputs, under the checkpoint folder.
+
+    The checkpoint folder is the shared storage a cluster names for
+    intermediate data, so every executor can read what is written here.
+    """
+    import uuid
+
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
