@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from replaylens.operators import matches as M
 from replaylens.operators import rounds as R
+from replaylens.session import ensure_checkpoint_dir
 from replaylens.sources.schemas import RAW_TABLES
 from replaylens.sources.tables import read_table
 
@@ -42,6 +43,23 @@ class ReplayBatch:
     def raw_tables(self) -> dict[str, DataFrame]:
         return {name: self.raw(name) for name in RAW_TABLES}
 
+    def checkpoint_shared(self) -> "ReplayBatch":
+        """Compute the per-replay checks once and cut their lineage.
+
+        Used before writing many tables from one batch: each write would
+        otherwise recompute the reject checks from the raw ticks.
+        """
+        ensure_checkpoint_dir(self.spark)
+        for name in ("equipment", "anchors", "status"):
+            self.__dict__[name] = getattr(self, name).checkpoint()
+        return self
+
+    def restricted(self, replay_files: DataFrame) -> "ReplayBatch":
+        """The same raw relations with another file listing."""
+        tables = dict(self._tables)
+        tables["replay_files"] = replay_files
+        return ReplayBatch(self.spark, self.folder, tables, self.pin_digits)
+
     # -- match identity -------------------------------------------------
     @cached_property
     def listed(self) -> DataFrame:

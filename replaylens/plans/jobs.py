@@ -18,7 +18,9 @@ from replaylens.operators import graph as GR
 from replaylens.operators import models as ML
 from replaylens.operators import sketches as A
 from replaylens.operators import stats as T
+from replaylens.plans import store as ST
 from replaylens.plans.batch import ReplayBatch
+from replaylens.session import scratch_folder
 from replaylens.sources import schemas as S
 
 
@@ -400,3 +402,46 @@ def death_hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def teammate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Communities of players linked by sharing a clan in some match."""
     return GR.teammate_components(_batch(spark, folder).accepted("raw_ticks", once=False))
+
+
+# -- building and storing the analysis tables ------------------------------------
+def _table_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+              for name, df in tables.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def build_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each of the twelve analysis tables built for every accepted match."""
+    return _table_counts(ST.build_tables(_batch(spark, folder)))
+
+
+def with_match_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per (table, match) of the eleven per-match tables after stamping."""
+    from pyspark.sql import functions as F
+
+    b = _batch(spark, folder)
+    stamped = ST.with_match_id(ST.per_replay_tables(b), b.accepted_ids)
+    parts = [df.groupBy("match_id").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("table_name"), "match_id", "rows") for name, df in stamped.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def write_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the twelve tables to a new store; rows of each table as read back."""
+    store = scratch_folder(spark, "store")
+    ST.write_tables(ST.build_tables(_batch(spark, folder).checkpoint_shared()), store)
+    return _table_counts({name: ST.read_stored(spark, f"{store}/{name}") for name in ST.ALL_TABLES})
+
+
+def run_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """All listed replays into a new store; the stored matches table."""
+    return ST.run_batch(_batch(spark, folder), scratch_folder(spark, "store"))
