@@ -185,10 +185,20 @@ def replay_status(replay_files: DataFrame, summary: DataFrame, equipment: DataFr
             ~(F.coalesce(F.col("has_ct"), F.lit(False)) & F.coalesce(F.col("has_t"), F.lit(False))),
         )
     )
+    return resolve_collisions(flags.select(
+        "demo_key", "path", "tournament_id", "file_name", "date", "length",
+        "map_name", "team1", "team2", "match_id", *REASONS[:-1],
+    ))
+
+
+def resolve_collisions(flags: DataFrame) -> DataFrame:
+    """Add ``id_collision`` and ``accepted`` to per-replay flags.
+
+    Among replays with no other reason, ids shared by two or more collide
+    and all of them are rejected. An aggregate (partial, map-side) rather
+    than a window keeps any one id from gathering its rows in one task.
+    """
     clean = ~F.greatest(*[F.col(r) for r in REASONS[:-1]])
-    # Among replays with no other reason, ids shared by two or more collide.
-    # An aggregate (partial, map-side) rather than a window keeps any one id
-    # from gathering its rows in a single task.
     shared = (
         flags.where(clean).groupBy("match_id").count()
         .where(F.col("count") > 1).select("match_id", F.lit(True).alias("shared"))

@@ -54,6 +54,11 @@ class ReplayBatch:
             self.__dict__[name] = getattr(self, name).checkpoint()
         return self
 
+    def with_status(self, status: DataFrame) -> "ReplayBatch":
+        """This batch with per-replay checks decided elsewhere (e.g. over a longer listing)."""
+        self.__dict__["status"] = status
+        return self
+
     def restricted(self, replay_files: DataFrame) -> "ReplayBatch":
         """The same raw relations with another file listing."""
         tables = dict(self._tables)

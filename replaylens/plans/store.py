@@ -165,7 +165,7 @@ def run_batch(batch: ReplayBatch, store: str) -> DataFrame:
     return read_stored(batch.spark, f"{store.rstrip('/')}/matches")
 
 
-def _stored_ids(spark: SparkSession, store: str) -> DataFrame | None:
+def stored_match_ids(spark: SparkSession, store: str) -> DataFrame | None:
     path = f"{store.rstrip('/')}/matches"
     if stored_schema(spark, path) is None:
         return None
@@ -183,7 +183,7 @@ def incremental_load(batch: ReplayBatch, store: str) -> DataFrame:
     batch = _prepare(batch)
     spark = batch.spark
     write_rejects(batch, store)
-    stored = _stored_ids(spark, store)
+    stored = stored_match_ids(spark, store)
     new_ids = batch.accepted_ids
     if stored is not None:
         new_ids = new_ids.join(stored, "match_id", "left_anti")
@@ -194,7 +194,7 @@ def incremental_load(batch: ReplayBatch, store: str) -> DataFrame:
     return read_stored(spark, f"{store.rstrip('/')}/matches")
 
 
-def _empty_partition(spark: SparkSession, store: str, name: str, match_id: str) -> None:
+def clear_match(spark: SparkSession, store: str, name: str, match_id: str) -> None:
     """Leave the stored partition of one match with no rows."""
     path = f"{store.rstrip('/')}/{name}"
     schema = stored_schema(spark, path)
@@ -229,7 +229,7 @@ def reprocess_replays(batch: ReplayBatch, store: str, keys: list[str] | DataFram
     write_tables(with_match_id(per_replay_tables(batch), fresh_ids), store, replace_matches=True)
     for name in MATCH_TABLES:
         for match_id in gone:
-            _empty_partition(spark, store, name, match_id)
+            clear_match(spark, store, name, match_id)
     path = f"{store.rstrip('/')}/matches"
     touched = status.select("match_id")
     kept = read_stored(spark, path).join(touched, "match_id", "left_anti") \
