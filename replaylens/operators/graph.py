@@ -4,7 +4,8 @@ Each (replay, clan) is a hyperedge over its players. Components come from
 min-label propagation: every round, a hyperedge takes the smallest label of
 its members and every player the smallest label of its hyperedges. Each
 round is two partial aggregates, never a pairwise expansion of members, and
-the label table is checkpointed each round so the lineage stays short.
+the label table is written to the shared checkpoint folder each round so
+the lineage stays short.
 """
 
 from __future__ import annotations
@@ -12,22 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replaylens.session import ensure_checkpoint_dir
+from replaylens.session import materialize
 
 MAX_ROUNDS = 100
 
 
 def teammate_components(ticks: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(steamid, component = smallest id in its component, size)."""
-    ensure_checkpoint_dir(ticks.sparkSession)
     clan = F.col("team_clan_name")
     nodes = ticks.where(F.col("steamid").isNotNull()).select("steamid").distinct()
     member = (
         ticks.where(F.col("steamid").isNotNull() & clan.isNotNull() & (clan != ""))
         .select("steamid", "demo_key", "team_clan_name").distinct()
-        .checkpoint()
+        .transform(lambda df: materialize(df, "members"))
     )
-    labels = nodes.select("steamid", F.col("steamid").alias("label")).checkpoint()
+    labels = materialize(nodes.select("steamid", F.col("steamid").alias("label")), "labels")
     for _ in range(max_rounds):
         edge_label = member.join(labels, "steamid").groupBy("demo_key", "team_clan_name").agg(
             F.min("label").alias("edge_label")
@@ -39,7 +39,7 @@ def teammate_components(ticks: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataF
             "steamid",
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             (F.col("offer") < F.col("label")).alias("changed"),
-        ).checkpoint()
+        ).transform(lambda df: materialize(df, "labels"))
         labels = updated.select("steamid", "label")
         if updated.where(F.col("changed")).limit(1).count() == 0:
             break

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from replaylens.functions.columns import SIDES
-from replaylens.session import ensure_checkpoint_dir
+from replaylens.session import materialize
 
 TRAIN_BELOW = 8000
 HOTSPOTS = 8
@@ -47,25 +47,37 @@ def round_win_model(examples: DataFrame) -> DataFrame:
     Features are the two equipment values and their logarithms, nothing
     else. Returns (demo_key, round_num, p_ct) for the test rounds.
     """
+    examples = materialize(examples, "win-examples")
     features = VectorAssembler(inputCols=["ct_k", "t_k", "ct_log", "t_log"], outputCol="features")
     train = features.transform(examples.where(F.col("train")))
-    model = LogisticRegression(maxIter=100, regParam=0.001, featuresCol="features", labelCol="label").fit(train)
+    model = LogisticRegression(maxIter=50, regParam=0.001, featuresCol="features", labelCol="label").fit(train)
     test = features.transform(examples.where(~F.col("train")))
     return model.transform(test).select(
         "demo_key", "round_num", vector_to_array("probability")[1].alias("p_ct")
     )
 
 
-def _nearest(centroids: F.Column, x: F.Column, y: F.Column) -> F.Column:
-    """Index of the nearest centroid in an array of (cid, cx, cy); ties to the lower id."""
-    start = F.struct(F.lit(float("inf")).alias("d"), F.lit(-1).alias("cid"))
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    def step(best, c):
-        d = (x - c["cx"]) * (x - c["cx"]) + (y - c["cy"]) * (y - c["cy"])
-        better = (d < best["d"]) | ((d == best["d"]) & (c["cid"] < best["cid"]))
-        return F.when(better, F.struct(d.alias("d"), c["cid"].alias("cid"))).otherwise(best)
 
-    return F.aggregate(centroids, start, step)["cid"]
+def _nearest_centroid(state: dict) -> F.Column:
+    """Id of the nearest centroid of the row's map; ties go to the lower id.
+
+    The centroids (at most ``k`` per map) are literals inside one SQL
+    expression, so each task evaluates it with no join or shuffle, and the
+    expression is parsed once per iteration.
+    """
+    by_map: dict = {}
+    for (m, c), (x, y) in sorted(state.items()):
+        by_map.setdefault(m, []).append(f"named_struct('cid', {int(c)}, 'cx', {float(x)!r}D, 'cy', {float(y)!r}D)")
+    lookup = ", ".join(f"{_sql_text(m)}, array({', '.join(e)})" for m, e in by_map.items())
+    dist = "(x - c.cx) * (x - c.cx) + (y - c.cy) * (y - c.cy)"
+    return F.expr(
+        f"aggregate(map({lookup})[map_name], named_struct('d', double('inf'), 'cid', -1), "
+        f"(b, c) -> if({dist} < b.d OR ({dist} = b.d AND c.cid < b.cid), "
+        f"named_struct('d', {dist}, 'cid', c.cid), b)).cid"
+    )
 
 
 def death_hotspot_clusters(spark: SparkSession, kills: DataFrame, info: DataFrame,
@@ -74,19 +86,20 @@ def death_hotspot_clusters(spark: SparkSession, kills: DataFrame, info: DataFram
 
     Points are weighted distinct positions. Each iteration assigns every
     point to its nearest centroid with an expression over the map's
-    centroid array (broadcast, at most ``k`` entries per map) and
+    centroids (literals, at most ``k`` entries per map) and
     recomputes centroids with one partial aggregate. Iterations stop when
     no cluster's count or sums change: the assignment is then stable and
     every centroid is the mean of its points. An emptied cluster is
-    re-seeded at the point farthest from its centroid.
+    re-seeded at the point farthest from its centroid. Each iteration is one
+    scan of the checkpointed points and one partial aggregate; the centroids
+    travel inside the expression.
     """
     placed = kills.where(F.col("victim_X").isNotNull() & F.col("victim_Y").isNotNull()).join(
         info.select("demo_key", "map_name"), "demo_key"
     )
-    ensure_checkpoint_dir(spark)
-    points = placed.groupBy("map_name", F.col("victim_X").alias("x"), F.col("victim_Y").alias("y")).agg(
+    points = materialize(placed.groupBy("map_name", F.col("victim_X").alias("x"), F.col("victim_Y").alias("y")).agg(
         F.count(F.lit(1)).alias("w")
-    ).checkpoint()
+    ), "death-points")
     ranked = points.withColumn(
         "_r", F.row_number().over(Window.partitionBy("map_name").orderBy(F.xxhash64("x", "y"), "x", "y"))
     ).where(F.col("_r") <= k)
@@ -97,10 +110,7 @@ def death_hotspot_clusters(spark: SparkSession, kills: DataFrame, info: DataFram
     previous = None
     assigned = None
     for _ in range(max_iterations):
-        cents = _centroid_frame(spark, state)
-        assigned = points.join(F.broadcast(cents), "map_name").withColumn(
-            "cid", _nearest(F.col("cents"), F.col("x"), F.col("y"))
-        ).drop("cents")
+        assigned = points.withColumn("cid", _nearest_centroid(state))
         sums = {
             (r["map_name"], r["cid"]): (r["n"], r["sx"], r["sy"])
             for r in assigned.groupBy("map_name", "cid").agg(
@@ -163,11 +173,3 @@ def _centroid_rows(spark: SparkSession, state: dict) -> DataFrame:
                      F.lit(float(x)).alias("centroid_x"), F.lit(float(y)).alias("centroid_y"))
             for (m, c), (x, y) in sorted(state.items())]
     return spark.range(1).select(F.inline(F.array(*rows)))
-
-
-def _centroid_frame(spark: SparkSession, state: dict) -> DataFrame:
-    """Per map, the array of (cid, cx, cy) used by the assignment expression."""
-    return _centroid_rows(spark, state).groupBy("map_name").agg(
-        F.collect_list(F.struct(F.col("cid").alias("cid"), F.col("centroid_x").alias("cx"),
-                                F.col("centroid_y").alias("cy"))).alias("cents")
-    )

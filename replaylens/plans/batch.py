@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from replaylens.operators import matches as M
 from replaylens.operators import rounds as R
-from replaylens.session import ensure_checkpoint_dir
+from replaylens.session import materialize
 from replaylens.sources.schemas import RAW_TABLES
 from replaylens.sources.tables import read_table
 
@@ -49,9 +49,8 @@ class ReplayBatch:
         Used before writing many tables from one batch: each write would
         otherwise recompute the reject checks from the raw ticks.
         """
-        ensure_checkpoint_dir(self.spark)
         for name in ("equipment", "anchors", "status"):
-            self.__dict__[name] = getattr(self, name).checkpoint()
+            self.__dict__[name] = materialize(getattr(self, name), name)
         return self
 
     def with_status(self, status: DataFrame) -> "ReplayBatch":

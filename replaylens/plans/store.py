@@ -28,6 +28,7 @@ from replaylens.operators import grenades as G
 from replaylens.operators import matches as M
 from replaylens.operators import rounds as R
 from replaylens.plans.batch import ReplayBatch
+from replaylens.session import materialize
 from replaylens.sources.schemas import require_valid
 
 MATCH_TABLES = (
@@ -133,10 +134,20 @@ def write_table(df: DataFrame, store: str, name: str, replace_matches: bool = Fa
 
 
 def write_tables(tables: dict[str, DataFrame], store: str, replace_matches: bool = False) -> None:
-    """Write the per-match tables first and ``matches`` last."""
-    for name in MATCH_TABLES:
-        if name in tables:
-            write_table(tables[name], store, name, replace_matches)
+    """Write the per-match tables first and ``matches`` last.
+
+    The per-match tables are independent, so their write jobs are submitted
+    together from driver threads and share the cluster; ``matches`` starts
+    only after every one of them has committed.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    names = [name for name in MATCH_TABLES if name in tables]
+    if names:
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            futures = [pool.submit(write_table, tables[name], store, name, replace_matches) for name in names]
+            for future in futures:
+                future.result()
     if "matches" in tables:
         write_table(tables["matches"], store, "matches")
 
@@ -187,7 +198,7 @@ def incremental_load(batch: ReplayBatch, store: str) -> DataFrame:
     new_ids = batch.accepted_ids
     if stored is not None:
         new_ids = new_ids.join(stored, "match_id", "left_anti")
-    new_ids = new_ids.checkpoint()
+    new_ids = materialize(new_ids, "new-ids")
     tables = with_match_id(per_replay_tables(batch), new_ids)
     tables["matches"] = batch.matches.join(new_ids.select("match_id"), "match_id", "left_semi")
     write_tables(tables, store, replace_matches=True)
@@ -223,7 +234,7 @@ def reprocess_replays(batch: ReplayBatch, store: str, keys: list[str] | DataFram
     else:
         chosen = spark.range(0).select(F.lit(None).cast("string").alias("demo_key"))
     status = batch.status.join(chosen, "demo_key", "left_semi").where(F.col("match_id").isNotNull())
-    fresh_ids = status.where(F.col("accepted")).select("demo_key", "match_id").checkpoint()
+    fresh_ids = materialize(status.where(F.col("accepted")).select("demo_key", "match_id"), "fresh-ids")
     gone = [r["match_id"] for r in status.where(~F.col("accepted")).select("match_id").distinct().collect()]
     write_rejects(batch, store)
     write_tables(with_match_id(per_replay_tables(batch), fresh_ids), store, replace_matches=True)
@@ -235,6 +246,6 @@ def reprocess_replays(batch: ReplayBatch, store: str, keys: list[str] | DataFram
     kept = read_stored(spark, path).join(touched, "match_id", "left_anti") \
         if stored_schema(spark, path) is not None else None
     fresh = batch.matches.join(fresh_ids.select("match_id"), "match_id", "left_semi")
-    merged = (kept.unionByName(fresh) if kept is not None else fresh).checkpoint()
+    merged = materialize(kept.unionByName(fresh) if kept is not None else fresh, "matches")
     merged.write.mode("overwrite").parquet(path)
     return read_stored(spark, path)

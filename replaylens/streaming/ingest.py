@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from replaylens.operators import matches as M
 from replaylens.plans import store as ST
 from replaylens.plans.batch import ReplayBatch
+from replaylens.session import materialize
 from replaylens.sources.schemas import RAW_TABLES, require_valid
 from replaylens.sources.tables import read_table
 
@@ -51,7 +52,7 @@ def load_new_files(spark: SparkSession, raw_folder: str, store: str, files: Data
     checks = batch.status.select(*_CHECK_COLUMNS).withColumn("epoch", F.lit(epoch).cast("bigint"))
     checks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch") \
         .parquet(f"{store}/checks")
-    everything = M.resolve_collisions(spark.read.parquet(f"{store}/checks").drop("epoch")).checkpoint()
+    everything = materialize(M.resolve_collisions(spark.read.parquet(f"{store}/checks").drop("epoch")), "checks")
     everything.transform(M.replay_rejects).write.mode("overwrite").parquet(f"{store}/rejects")
 
     mine = everything.where(F.col("demo_key").isin(keys))
@@ -60,7 +61,7 @@ def load_new_files(spark: SparkSession, raw_folder: str, store: str, files: Data
     new_ids = batch.accepted_ids
     if stored is not None:
         new_ids = new_ids.join(stored, "match_id", "left_anti")
-    new_ids = new_ids.checkpoint()
+    new_ids = materialize(new_ids, "new-ids")
     tables_out = ST.with_match_id(ST.per_replay_tables(batch), new_ids)
     tables_out["matches"] = batch.matches.join(new_ids.select("match_id"), "match_id", "left_semi")
     ST.write_tables(tables_out, store, replace_matches=True)
@@ -77,7 +78,7 @@ def _remove_matches(spark: SparkSession, store: str, match_ids: list[str]) -> No
         for match_id in match_ids:
             ST.clear_match(spark, store, name, match_id)
     path = f"{store}/matches"
-    kept = ST.read_stored(spark, path).where(~F.col("match_id").isin(match_ids)).checkpoint()
+    kept = materialize(ST.read_stored(spark, path).where(~F.col("match_id").isin(match_ids)), "matches")
     kept.write.mode("overwrite").parquet(path)
 
 
