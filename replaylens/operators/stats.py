@@ -507,15 +507,17 @@ def shot_profile(shot_rows: DataFrame) -> DataFrame:
 def shot_outliers(shot_rows: DataFrame, min_shots: int = 30, threshold: float = 2.5) -> DataFrame:
     """Player-matches whose hit rate lies ``threshold`` deviations above the mean.
 
-    The mean and population deviation form one row, attached to every pair
-    by a broadcast equi join on a constant key.
+    The mean and population deviation are scalar subqueries: each is
+    computed once (a partial, then a single final aggregate of one row per
+    task) and reaches every row as a value, with no join.
     """
     rates = shot_rows.where(F.col("user_name").isNotNull()).groupBy("demo_key", "user_name").agg(
         F.count(F.lit(1)).alias("shots"),
         count_if(F.col("damage_dealt") > 0).alias("hits"),
     ).where(F.col("shots") >= min_shots).withColumn("hit_rate", F.col("hits") / F.col("shots"))
-    moments = rates.agg(F.avg("hit_rate").alias("m"), F.stddev_pop("hit_rate").alias("s")).withColumn("_k", F.lit(1))
-    scored = rates.withColumn("_k", F.lit(1)).join(F.broadcast(moments), "_k")
+    mean = rates.agg(F.avg("hit_rate")).scalar()
+    spread = rates.agg(F.stddev_pop("hit_rate")).scalar()
+    scored = rates.withColumn("m", mean).withColumn("s", spread)
     return scored.where(F.col("s") > 0).withColumn("z", (F.col("hit_rate") - F.col("m")) / F.col("s")).where(
         F.col("z") >= threshold
     ).select("demo_key", "user_name", "shots", "hit_rate", "z")
