@@ -112,13 +112,14 @@ def match_ids(listed: DataFrame, replay_files: DataFrame, teams: DataFrame, pin_
     )
 
 
+def freeze_ticks(rounds: DataFrame) -> DataFrame:
+    """(demo_key, tick) of every round's freeze end."""
+    return rounds.select("demo_key", F.col("freeze_end").alias("tick")).where(F.col("tick").isNotNull())
+
+
 def freeze_tick_rows(ticks: DataFrame, rounds: DataFrame) -> DataFrame:
     """Tick rows on the freeze-end tick of any round of the same replay."""
-    freeze = (
-        rounds.select("demo_key", F.col("freeze_end").alias("tick"))
-        .where(F.col("tick").isNotNull())
-    )
-    return ticks.join(freeze, ["demo_key", "tick"], "left_semi")
+    return ticks.join(freeze_ticks(rounds), ["demo_key", "tick"], "left_semi")
 
 
 def freeze_equipment(ticks: DataFrame, rounds: DataFrame) -> DataFrame:
@@ -126,12 +127,18 @@ def freeze_equipment(ticks: DataFrame, rounds: DataFrame) -> DataFrame:
 
     Null values count as 0; a side without rows is null. Sums are 64-bit.
     Null ``round_num`` is a group of its own (it matches no round later).
+    Ticks are first summed per (replay, tick, round, side) with map-side
+    partial aggregation, so the join with the freeze-end ticks moves about
+    one row per side and tick instead of one per player.
     """
-    rows = freeze_tick_rows(ticks, rounds)
     value = F.coalesce(F.col("current_equip_value").cast("bigint"), F.lit(0).cast("bigint"))
+    per_side = ticks.where(F.col("side").isin("ct", "t")).groupBy("demo_key", "tick", "round_num", "side").agg(
+        F.sum(value).alias("value")
+    )
+    rows = per_side.join(freeze_ticks(rounds), ["demo_key", "tick"], "left_semi")
     return rows.groupBy("demo_key", "round_num").agg(
-        F.sum(F.when(F.col("side") == "ct", value)).alias("ct_equip_value"),
-        F.sum(F.when(F.col("side") == "t", value)).alias("t_equip_value"),
+        F.sum(F.when(F.col("side") == "ct", F.col("value"))).alias("ct_equip_value"),
+        F.sum(F.when(F.col("side") == "t", F.col("value"))).alias("t_equip_value"),
     )
 
 

@@ -63,12 +63,13 @@ def roster_winners(rounds: DataFrame, ticks: DataFrame) -> DataFrame:
         .distinct()
     )
     clan = F.col("team_clan_name")
-    on_side = (
+    # Count first (partial, map-side), then keep the counts of freeze-end
+    # ticks: the join moves one row per clan and side instead of per player.
+    counts = (
         ticks.where(clan.isNotNull() & (clan != ""))
-        .select("demo_key", "tick", "side", "team_clan_name")
+        .groupBy("demo_key", "tick", "side", "team_clan_name").count()
         .join(keys, ["demo_key", "tick", "side"], "left_semi")
     )
-    counts = on_side.groupBy("demo_key", "tick", "side", "team_clan_name").count()
     best = counts.groupBy("demo_key", "tick", "side").agg(
         F.min(F.struct(-F.col("count"), clan)).alias("best")
     )
