@@ -24,11 +24,12 @@ SIDE_MISSING = "side_missing"
 ID_COLLISION = "id_collision"
 
 
-def scan_replays(replay_files: DataFrame) -> DataFrame:
+def scan_replays(replay_files: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Replay files to load: names ending in ``.dem`` (case-sensitive).
 
     ``tournament_id`` is the folder part of ``demo_key`` and ``date`` the
     file's modification time as UTC wall-clock time. Nothing is deduplicated.
+    ``extra`` listing columns are carried along after the standard ones.
     """
     name = F.substring_index(F.col("path"), "/", -1)
     key = F.col("demo_key")
@@ -39,6 +40,7 @@ def scan_replays(replay_files: DataFrame) -> DataFrame:
         F.expr("substr(demo_key, instr(demo_key, '/') + 1)").alias("file_name"),
         utc_wall_clock("modified_at").alias("date"),
         F.col("length"),
+        *extra,
     )
 
 
@@ -142,6 +144,11 @@ def freeze_equipment(ticks: DataFrame, rounds: DataFrame) -> DataFrame:
     )
 
 
+def _flag(name: str):
+    """A boolean column that is false where missing."""
+    return F.coalesce(F.col(name), F.lit(False))
+
+
 REASONS = (DECODE_ERROR, TEAMS_LT_2, EQUIP_OVERFLOW, TICKS_LT_8, SIDE_MISSING, ID_COLLISION)
 
 
@@ -169,28 +176,19 @@ def replay_status(replay_files: DataFrame, summary: DataFrame, equipment: DataFr
         F.max(F.col("ct_equip_value").isNotNull()).alias("has_ct"),
         F.max(F.col("t_equip_value").isNotNull()).alias("has_t"),
     )
-    listed = scan_replays(replay_files).join(
-        replay_files.select("demo_key", "map_name", "decoder_error"), "demo_key"
-    )
-    flags = (
-        listed.join(per_replay, "demo_key", "left")
-        .join(sides, "demo_key", "left")
-        .withColumn(
-            "match_id",
-            F.concat(
-                F.col("tournament_id"), F.lit("-"), F.col("map_name"), F.lit("-"),
-                F.col("team1"), F.lit("-vs-"), F.col("team2"), F.lit("-"),
-                match_pin("demo_key", pin_digits),
-            ),
-        )
-        .withColumn(DECODE_ERROR, F.col("decoder_error").isNotNull() | F.col("map_name").isNull())
-        .withColumn(TEAMS_LT_2, F.col("team2").isNull())
-        .withColumn(EQUIP_OVERFLOW, F.coalesce(F.col("overflow"), F.lit(False)))
-        .withColumn(TICKS_LT_8, F.coalesce(F.col("tick_rows"), F.lit(0)) < 8)
-        .withColumn(
-            SIDE_MISSING,
-            ~(F.coalesce(F.col("has_ct"), F.lit(False)) & F.coalesce(F.col("has_t"), F.lit(False))),
-        )
+    listed = scan_replays(replay_files, extra=("map_name", "decoder_error"))
+    flags = listed.join(per_replay, "demo_key", "left").join(sides, "demo_key", "left").select(
+        "demo_key", "path", "tournament_id", "file_name", "date", "length", "map_name", "team1", "team2",
+        F.concat(
+            F.col("tournament_id"), F.lit("-"), F.col("map_name"), F.lit("-"),
+            F.col("team1"), F.lit("-vs-"), F.col("team2"), F.lit("-"),
+            match_pin("demo_key", pin_digits),
+        ).alias("match_id"),
+        (F.col("decoder_error").isNotNull() | F.col("map_name").isNull()).alias(DECODE_ERROR),
+        F.col("team2").isNull().alias(TEAMS_LT_2),
+        _flag("overflow").alias(EQUIP_OVERFLOW),
+        (F.coalesce(F.col("tick_rows"), F.lit(0)) < 8).alias(TICKS_LT_8),
+        (~(_flag("has_ct") & _flag("has_t"))).alias(SIDE_MISSING),
     )
     return resolve_collisions(flags.select(
         "demo_key", "path", "tournament_id", "file_name", "date", "length",
