@@ -858,3 +858,68 @@ SELECT demo_key, round_num,
        row_number() OVER (PARTITION BY demo_key, round_num ORDER BY tick, kind, seq) AS position,
        tick, kind, actor, target
 FROM feed""")
+
+
+# -- reports added beyond the stored tables ---------------------------------------
+# Team equipment value at freeze end (sum over five players) separating the
+# usual buy types: below ECO_BELOW is an eco round, from FULL_FROM up a full buy,
+# anything between a force or half buy.
+ECO_BELOW = 10000
+FULL_FROM = 20000
+
+
+def buy_type(col: str) -> F.Column:
+    value = F.col(col)
+    return F.when(value < ECO_BELOW, F.lit("eco")).when(value < FULL_FROM, F.lit("force")).otherwise(F.lit("full"))
+
+
+def economy_buy_types(last_rounds: DataFrame, equipment: DataFrame) -> DataFrame:
+    """CT win share for each pairing of buy types at freeze end."""
+    rounds = last_rounds.where(_decided()).join(equipment, ["demo_key", "round_num"]).where(
+        F.col("ct_equip_value").isNotNull() & F.col("t_equip_value").isNotNull()
+    )
+    return rounds.groupBy(buy_type("ct_equip_value").alias("ct_buy"), buy_type("t_equip_value").alias("t_buy")).agg(
+        F.count(F.lit(1)).alias("rounds"),
+        count_if(F.col("winner") == "ct").alias("ct_wins"),
+    ).withColumn("ct_win_share", ratio(F.col("ct_wins"), F.col("rounds")))
+
+
+def weapon_engagement_distance(kills: DataFrame) -> DataFrame:
+    """Distance between killer and victim for enemy kills, per weapon (3-D, game units)."""
+    placed = kills.where(
+        opposing("attacker_side", "victim_side")
+        & F.col("attacker_X").isNotNull() & F.col("attacker_Y").isNotNull() & F.col("attacker_Z").isNotNull()
+        & F.col("victim_X").isNotNull() & F.col("victim_Y").isNotNull() & F.col("victim_Z").isNotNull()
+    )
+    d = F.sqrt(
+        F.pow(F.col("attacker_X") - F.col("victim_X"), 2)
+        + F.pow(F.col("attacker_Y") - F.col("victim_Y"), 2)
+        + F.pow(F.col("attacker_Z") - F.col("victim_Z"), 2)
+    )
+    return placed.groupBy("weapon").agg(
+        F.count(F.lit(1)).alias("kills"),
+        F.avg(d).alias("avg_distance"),
+        F.min(d).alias("min_distance"),
+        F.max(d).alias("max_distance"),
+        count_if(F.col("headshot")).alias("headshots"),
+    )
+
+
+ECONOMY_BUY_TYPES_SQL = _report(f"""
+, typed AS (SELECT l.winner,
+    CASE WHEN e.ct_equip_value < {ECO_BELOW} THEN 'eco' WHEN e.ct_equip_value < {FULL_FROM} THEN 'force' ELSE 'full' END AS ct_buy,
+    CASE WHEN e.t_equip_value < {ECO_BELOW} THEN 'eco' WHEN e.t_equip_value < {FULL_FROM} THEN 'force' ELSE 'full' END AS t_buy
+  FROM last_rounds l JOIN equipment e USING (demo_key, round_num)
+  WHERE l.winner IN ('ct', 't') AND e.ct_equip_value IS NOT NULL AND e.t_equip_value IS NOT NULL)
+SELECT ct_buy, t_buy, count(*) AS rounds, count(*) FILTER (WHERE winner = 'ct') AS ct_wins,
+       count(*) FILTER (WHERE winner = 'ct') / count(*) AS ct_win_share
+FROM typed GROUP BY 1, 2""")
+
+WEAPON_ENGAGEMENT_DISTANCE_SQL = _report("""
+, placed AS (SELECT weapon, headshot,
+    sqrt(pow(attacker_X - victim_X, 2) + pow(attacker_Y - victim_Y, 2) + pow(attacker_Z - victim_Z, 2)) AS d
+  FROM enemy_kills WHERE attacker_X IS NOT NULL AND attacker_Y IS NOT NULL AND attacker_Z IS NOT NULL
+    AND victim_X IS NOT NULL AND victim_Y IS NOT NULL AND victim_Z IS NOT NULL)
+SELECT weapon, count(*) AS kills, avg(d) AS avg_distance, min(d) AS min_distance, max(d) AS max_distance,
+       count(*) FILTER (WHERE headshot) AS headshots
+FROM placed GROUP BY 1""")

@@ -445,3 +445,14 @@ def write_tables(spark: SparkSession, folder: str) -> DataFrame:
 def run_batch(spark: SparkSession, folder: str) -> DataFrame:
     """All listed replays into a new store; the stored matches table."""
     return ST.run_batch(_batch(spark, folder), scratch_folder(spark, "store"))
+
+
+def economy_buy_types(spark: SparkSession, folder: str) -> DataFrame:
+    """CT win share for each pairing of eco, force and full buys."""
+    b = _batch(spark, folder)
+    return T.economy_buy_types(b.last_rounds(), b.equipment)
+
+
+def weapon_engagement_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart killer and victim stand, per weapon."""
+    return T.weapon_engagement_distance(_batch(spark, folder).accepted("raw_kills"))

@@ -14,6 +14,7 @@ REPORTS = [
     "economy_round_outcomes", "bomb_site_preference", "pistol_round_conversion",
     "man_advantage_conversion", "clutch_situations", "trade_kills", "smoke_pop_rate",
     "utility_usage", "shot_profile", "shot_outliers", "match_timeline",
+    "economy_buy_types", "weapon_engagement_distance",
 ]
 
 
