@@ -47,7 +47,7 @@ def _exclude_sql(table: str, columns: list[str]) -> str:
     return f"SELECT * EXCLUDE ({', '.join(columns)}) FROM {table}"
 
 
-# Reference SQL (DuckDB) for the cleaned tables.
+# Expected-result SQL (DuckDB) for the cleaned tables.
 CLEAN_KILLS_SQL = _exclude_sql("raw_kills", KILLS_DROP)
 CLEAN_DAMAGES_SQL = _exclude_sql("raw_damages", DAMAGES_DROP)
 CLEAN_INFERNOS_SQL = _exclude_sql("raw_infernos", INFERNOS_DROP)

@@ -152,7 +152,7 @@ def shots(events: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the kill and shot queries, over the raw tables.
+# Expected-result SQL (DuckDB) for the kill and shot queries, over the raw tables.
 GAME_STATE_SQL = """
 SELECT demo_key, CAST(round_num AS BIGINT) AS round_num, CAST(start AS BIGINT) AS tick,
        5 AS ct_alive, 5 AS t_alive

@@ -99,7 +99,7 @@ def flashbangs(events: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the grenade queries, over the raw tables. The
+# Expected-result SQL (DuckDB) for the grenade queries, over the raw tables. The
 # smoke test is written as a plain theta join, the brute-force form.
 SMOKE_POPS_SQL = """
 SELECT DISTINCT h.demo_key, h.tick, h.user_name

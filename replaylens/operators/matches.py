@@ -257,7 +257,7 @@ def with_match_id(table: DataFrame, ids: DataFrame) -> DataFrame:
     return table.join(ids, "demo_key").select(*[F.col(f"`{c}`") for c in kept], "match_id")
 
 
-# Reference SQL (DuckDB) for the match-identity queries, over the raw tables
+# Expected-result SQL (DuckDB) for the match-identity queries, over the raw tables
 # registered as views under their own names. Tests compare the jobs with it.
 # ``REPLAY_CTES`` is the shared WITH-list: listed files, teams, ids, rejects
 # and accepted replays.

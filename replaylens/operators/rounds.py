@@ -157,7 +157,7 @@ def enriched_rounds(
     )
 
 
-# Reference SQL (DuckDB) for the round queries, over the raw tables.
+# Expected-result SQL (DuckDB) for the round queries, over the raw tables.
 ROUND_CTES = r"""
 positioned AS (
   SELECT demo_key, side, team_clan_name,

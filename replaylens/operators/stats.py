@@ -551,7 +551,7 @@ def match_timeline(kills: DataFrame, events: DataFrame, smokes: DataFrame, infer
     )
 
 
-# Reference SQL (DuckDB) for the reports, over the raw tables registered as
+# Expected-result SQL (DuckDB) for the reports, over the raw tables registered as
 # views. ``ANALYSIS_CTES`` adds accepted, once-counted rows to the shared
 # replay and round CTEs; every report below starts from it.
 def _analysis_ctes() -> str:

@@ -1,4 +1,4 @@
-"""Each core job equals its reference SQL on the shared tables and the odd copy."""
+"""Each core job equals its expected-result SQL on the shared tables and the odd copy."""
 
 import pytest
 
@@ -37,6 +37,6 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     folder = data_folder(scale)
     assert_same(getattr(jobs, name)(spark, folder), folder, CASES[name])

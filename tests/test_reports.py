@@ -1,4 +1,4 @@
-"""Each report job equals its reference SQL on the shared tables and the odd copy."""
+"""Each report job equals its expected-result SQL on the shared tables and the odd copy."""
 
 import pytest
 
@@ -20,7 +20,7 @@ REPORTS = [
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference_sql(spark, name, scale):
+def test_report_matches_expected_sql(spark, name, scale):
     folder = data_folder(scale)
     sql = getattr(stats, f"{name.upper()}_SQL")
     assert_same(getattr(jobs, name)(spark, folder), folder, sql)
