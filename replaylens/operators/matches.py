@@ -68,30 +68,37 @@ def tick_summary(ticks: DataFrame) -> DataFrame:
     )
 
 
-def replay_tick_facts(summary: DataFrame) -> DataFrame:
-    """Per replay with tick rows: row count and overflow flag."""
-    return summary.groupBy("demo_key").agg(
-        F.sum("rows").alias("tick_rows"),
-        F.max("overflow").alias("overflow"),
-    )
-
-
-def discover_teams(summary: DataFrame) -> DataFrame:
-    """The first two distinct clan names of each replay, by first appearance.
-
-    Null and empty names are skipped (a name of spaces counts); text is
-    compared exactly. A replay with fewer than two names gets nulls.
+def replay_summary(summary: DataFrame) -> DataFrame:
+    """Per replay with tick rows: its two clans, row count and overflow flag.
+
+    The clans are the first two distinct names by first appearance
+    (smallest ``seq``), skipping null and empty names (a name of spaces
+    counts); text is compared exactly. The ranking window and the aggregate
+    share the ``demo_key`` partitioning, so this is one shuffle of the
+    already small summary.
     """
     clan = F.col("team_clan_name")
     valid = clan.isNotNull() & (clan != "")
     order = Window.partitionBy("demo_key").orderBy(valid.desc(), F.col("first_seq"))
     ranked = summary.withColumn("valid", valid).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= 2).groupBy("demo_key").agg(
+    return ranked.groupBy("demo_key").agg(
         F.max(F.when(F.col("valid") & (F.col("rank") == 1), clan)).alias("team1"),
         F.max(F.when(F.col("valid") & (F.col("rank") == 2), clan)).alias("team2"),
+        F.sum("rows").alias("tick_rows"),
+        F.max("overflow").alias("overflow"),
     )
 
 
+def replay_tick_facts(summary: DataFrame) -> DataFrame:
+    """Per replay with tick rows: row count and overflow flag."""
+    return replay_summary(summary).select("demo_key", "tick_rows", "overflow")
+
+
+def discover_teams(summary: DataFrame) -> DataFrame:
+    """The first two distinct clan names of each replay; missing ones are null."""
+    return replay_summary(summary).select("demo_key", "team1", "team2")
+
+
 def match_ids(listed: DataFrame, replay_files: DataFrame, teams: DataFrame, pin_digits: int = 4) -> DataFrame:
     """``{tournament}-{map}-{team1}-vs-{team2}-{pin}`` per listed replay.
 
@@ -156,22 +163,12 @@ def replay_status(replay_files: DataFrame, summary: DataFrame, equipment: DataFr
                   pin_digits: int = 4) -> DataFrame:
     """One row per listed replay: identity, metadata and every reject flag.
 
-    Built from three per-replay aggregates joined on ``demo_key``: the tick
-    summary (row count, overflow and the two clans in one pass, since the
-    ranking window and the aggregate share one partitioning), the freeze-end
-    sides, and the file listing itself. ``accepted`` is true when no reason
+    Built from per-replay aggregates joined on ``demo_key``: the tick
+    summary (row count, overflow and the two clans, see ``replay_summary``),
+    the freeze-end sides, and the file listing itself. ``accepted`` is true when no reason
     applies. Rejected replays are set aside instead of failing the batch.
     """
-    clan = F.col("team_clan_name")
-    valid = clan.isNotNull() & (clan != "")
-    order = Window.partitionBy("demo_key").orderBy(valid.desc(), F.col("first_seq"))
-    ranked = summary.withColumn("valid", valid).withColumn("rank", F.row_number().over(order))
-    per_replay = ranked.groupBy("demo_key").agg(
-        F.max(F.when(F.col("valid") & (F.col("rank") == 1), clan)).alias("team1"),
-        F.max(F.when(F.col("valid") & (F.col("rank") == 2), clan)).alias("team2"),
-        F.sum("rows").alias("tick_rows"),
-        F.max("overflow").alias("overflow"),
-    )
+    per_replay = replay_summary(summary)
     sides = equipment.groupBy("demo_key").agg(
         F.max(F.col("ct_equip_value").isNotNull()).alias("has_ct"),
         F.max(F.col("t_equip_value").isNotNull()).alias("has_t"),
