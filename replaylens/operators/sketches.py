@@ -18,11 +18,18 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_players(ticks: DataFrame, info: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct player ids per tournament (HyperLogLog++)."""
+    """Estimated distinct player ids per tournament (HyperLogLog++).
+
+    Every tournament with an accepted replay gets a row, 0 when no tick row
+    names a player.
+    """
     seen = ticks.where(F.col("steamid").isNotNull()).select("demo_key", "steamid")
-    return seen.join(info.select("demo_key", "tournament_id"), "demo_key").groupBy("tournament_id").agg(
+    estimates = seen.join(info.select("demo_key", "tournament_id"), "demo_key").groupBy("tournament_id").agg(
         F.approx_count_distinct("steamid", rsd).cast("bigint").alias("players")
     )
+    return info.select("tournament_id").distinct().join(estimates, "tournament_id", "left").select(
+        "tournament_id", F.coalesce(F.col("players"), F.lit(0).cast("bigint")).alias("players")
+    )
 
 
 def approx_entry_delay_quantiles(entries: DataFrame, info: DataFrame,
