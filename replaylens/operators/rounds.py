@@ -134,22 +134,39 @@ def enriched_rounds(
     equipment: DataFrame,
     plants: DataFrame,
     half_rounds: int = HALF_ROUNDS,
+    method: str = "positions",
+    ticks: DataFrame | None = None,
 ) -> DataFrame:
     """Raw rounds plus winning clan, both sides' equipment and the true bomb site.
 
     One row per raw round row; decoder columns other than ``seq`` and the
-    stale ``bomb_site`` pass through in their order.
+    stale ``bomb_site`` pass through in their order. ``method`` picks how
+    the winning clan is named: ``"positions"`` (first and eighth tick rows,
+    one side swap after ``half_rounds``) or ``"roster"`` (the clan standing
+    on the winning side at the round's freeze end, which needs ``ticks``
+    and holds through any number of swaps).
     """
+    if method not in ("positions", "roster"):
+        raise ValueError(f"unknown method {method!r}")
     kept = [c for c in rounds.columns if c not in ("seq", "bomb_site")]
     sites = plant_sites(rounds, plants)
+    base = rounds.select(*[F.col(f"`{c}`") for c in kept])
+    if method == "positions":
+        named = base.join(anchors, "demo_key", "left").select(
+            *[F.col(f"`{c}`") for c in kept], winner_team_name(half_rounds).alias("winner_team_name")
+        )
+    else:
+        if ticks is None:
+            raise ValueError("the roster method needs the tick rows")
+        named = base.join(roster_winners(rounds, ticks), ["demo_key", "freeze_end", "winner"], "left").select(
+            *[F.col(f"`{c}`") for c in kept], "winner_team_name"
+        )
     return (
-        rounds.select(*[F.col(f"`{c}`") for c in kept])
-        .join(anchors, "demo_key", "left")
-        .join(equipment, ["demo_key", "round_num"], "left")
+        named.join(equipment, ["demo_key", "round_num"], "left")
         .join(sites, ["demo_key", "round_num"], "left")
         .select(
             *[F.col(f"`{c}`") for c in kept],
-            winner_team_name(half_rounds).alias("winner_team_name"),
+            "winner_team_name",
             "ct_equip_value",
             "t_equip_value",
             "bomb_site",

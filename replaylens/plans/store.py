@@ -42,12 +42,12 @@ class SchemaMismatchError(ValueError):
     """A table to append does not have the stored table's columns and types."""
 
 
-def per_replay_tables(batch: ReplayBatch) -> dict[str, DataFrame]:
+def per_replay_tables(batch: ReplayBatch, winner_method: str = "positions") -> dict[str, DataFrame]:
     """The eleven per-match tables keyed by ``demo_key``, for accepted replays.
 
     Raw relations are restricted to accepted replays before any join, so
     rejected replays cost no further work. Repeated raw rows stay as each
-    table defines.
+    table defines. ``winner_method`` is passed to ``enriched_rounds``.
     """
     def raw(name: str) -> DataFrame:
         return batch.accepted(name, once=False)
@@ -55,7 +55,8 @@ def per_replay_tables(batch: ReplayBatch) -> dict[str, DataFrame]:
     rounds, kills, events = raw("raw_rounds"), raw("raw_kills"), raw("raw_game_events")
     plants = K.events_of(events, "bomb_planted")
     return {
-        "rounds": R.enriched_rounds(rounds, batch.anchors, batch.equipment, plants),
+        "rounds": R.enriched_rounds(rounds, batch.anchors, batch.equipment, plants,
+                                    method=winner_method, ticks=raw("raw_ticks")),
         "damages": C.clean_damages(raw("raw_damages")),
         "kills": C.clean_kills(kills),
         "game_state": K.game_state(rounds, kills),
@@ -74,9 +75,9 @@ def with_match_id(tables: dict[str, DataFrame], ids: DataFrame) -> dict[str, Dat
     return {name: M.with_match_id(df, ids) for name, df in tables.items()}
 
 
-def build_tables(batch: ReplayBatch) -> dict[str, DataFrame]:
+def build_tables(batch: ReplayBatch, winner_method: str = "positions") -> dict[str, DataFrame]:
     """All twelve analysis tables for every accepted match, as lazy frames."""
-    tables = with_match_id(per_replay_tables(batch), batch.accepted_ids)
+    tables = with_match_id(per_replay_tables(batch, winner_method), batch.accepted_ids)
     tables["matches"] = batch.matches
     return tables
 

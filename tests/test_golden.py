@@ -151,3 +151,18 @@ def test_reject_reasons(spark, g, change, reason):
     assert reason in reasons
     if change != "seven_rows":
         assert reasons == {reason}
+
+
+def test_roster_method_fixes_a_same_team_eighth_row(spark, g):
+    # Eighth tick row moved onto Alpha: the positional rule then names Alpha for every round.
+    ticks = g["raw_ticks"].withColumn(
+        "team_clan_name", F.when(F.col("seq") == 7, "Alpha").otherwise(F.col("team_clan_name"))
+    ).withColumn("side", F.when(F.col("seq") == 7, "ct").otherwise(F.col("side")))
+    rounds = g["raw_rounds"]
+    plants = K.events_of(g["raw_game_events"], "bomb_planted")
+    equipment = M.freeze_equipment(ticks, rounds)
+    positional = R.enriched_rounds(rounds, R.winner_anchors(ticks), equipment, plants)
+    assert {r.winner_team_name for r in positional.collect()} == {"Alpha"}
+    roster = R.enriched_rounds(rounds, R.winner_anchors(ticks), equipment, plants, method="roster", ticks=ticks)
+    named = {r.round_num: r.winner_team_name for r in roster.collect()}
+    assert named[1] == "Alpha" and named[12] == "Bravo" and named[13] == "Alpha" and named[14] is None
