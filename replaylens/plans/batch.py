@@ -1,9 +1,12 @@
 """A batch of decoded replays and the derived frames every job shares.
 
-``ReplayBatch`` holds lazy DataFrames only. Each derived frame is built
-once per batch object, so a job that needs, say, the rejects and the
-accepted kills reuses one plan fragment and Spark can reuse its exchanges.
-Nothing is collected to the driver.
+``ReplayBatch`` builds each derived frame once per batch object. The three
+per-replay frames that nearly every job reads several times (the accept
+checks, freeze-end equipment and the winner anchors, all one row per
+replay or round) are written once to the shared checkpoint folder on first
+use and read back from there; otherwise each use inside one plan would
+rescan the raw ticks. Everything else stays lazy, and nothing is collected
+to the driver.
 """
 
 from __future__ import annotations
@@ -27,10 +30,12 @@ class ReplayBatch:
     """Raw relations of a folder (or given frames) with the shared derivations."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
-                 tables: dict[str, DataFrame] | None = None, pin_digits: int = 4):
+                 tables: dict[str, DataFrame] | None = None, pin_digits: int = 4,
+                 materialize_shared: bool = True):
         self.spark = spark
         self.folder = folder
         self.pin_digits = pin_digits
+        self.materialize_shared = materialize_shared
         self._tables = dict(tables or {})
 
     def raw(self, name: str) -> DataFrame:
@@ -43,14 +48,19 @@ class ReplayBatch:
     def raw_tables(self) -> dict[str, DataFrame]:
         return {name: self.raw(name) for name in RAW_TABLES}
 
+    def _shared(self, name: str, df: DataFrame) -> DataFrame:
+        return materialize(df, name) if self.materialize_shared else df
+
     def checkpoint_shared(self) -> "ReplayBatch":
-        """Compute the per-replay checks once and cut their lineage.
+        """Compute the per-replay frames now (once) and cut their lineage.
 
-        Used before writing many tables from one batch: each write would
-        otherwise recompute the reject checks from the raw ticks.
+        Used before writing many tables from one batch, so every write reads
+        the stored frames instead of recomputing them from the raw ticks.
         """
         for name in ("equipment", "anchors", "status"):
-            self.__dict__[name] = materialize(getattr(self, name), name)
+            frame = getattr(self, name)
+            if not self.materialize_shared:
+                self.__dict__[name] = materialize(frame, name)
         return self
 
     def with_status(self, status: DataFrame) -> "ReplayBatch":
@@ -62,7 +72,7 @@ class ReplayBatch:
         """The same raw relations with another file listing."""
         tables = dict(self._tables)
         tables["replay_files"] = replay_files
-        return ReplayBatch(self.spark, self.folder, tables, self.pin_digits)
+        return ReplayBatch(self.spark, self.folder, tables, self.pin_digits, self.materialize_shared)
 
     # -- match identity -------------------------------------------------
     @cached_property
@@ -83,12 +93,13 @@ class ReplayBatch:
 
     @cached_property
     def equipment(self) -> DataFrame:
-        return M.freeze_equipment(self.raw("raw_ticks"), self.raw("raw_rounds"))
+        return self._shared("equipment", M.freeze_equipment(self.raw("raw_ticks"), self.raw("raw_rounds")))
 
     @cached_property
     def status(self) -> DataFrame:
         """One row per listed replay with its id, metadata and reject flags."""
-        return M.replay_status(self.raw("replay_files"), self.tick_summary, self.equipment, self.pin_digits)
+        return self._shared("status", M.replay_status(
+            self.raw("replay_files"), self.tick_summary, self.equipment, self.pin_digits))
 
     @cached_property
     def match_ids(self) -> DataFrame:
@@ -127,7 +138,7 @@ class ReplayBatch:
     # -- round enrichment --------------------------------------------------
     @cached_property
     def anchors(self) -> DataFrame:
-        return R.winner_anchors(self.raw("raw_ticks"))
+        return self._shared("anchors", R.winner_anchors(self.raw("raw_ticks")))
 
     def last_rounds(self, rounds: DataFrame | None = None) -> DataFrame:
         """One raw round row per (replay, round_num): the one with the largest seq.
