@@ -153,22 +153,27 @@ def flashbangs(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- cleaned event tables ------------------------------------------------------
 def clean_kills(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored kill table: raw kills without the 26 columns the analysis never reads."""
     return C.clean_kills(_batch(spark, folder).raw("raw_kills"))
 
 
 def clean_damages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored damage table: raw damage events without 9 unneeded columns."""
     return C.clean_damages(_batch(spark, folder).raw("raw_damages"))
 
 
 def clean_infernos(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fire table: raw fires without 4 unneeded columns."""
     return C.clean_infernos(_batch(spark, folder).raw("raw_infernos"))
 
 
 def clean_smokes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored smoke table: raw smokes without 3 unneeded columns, unfinished ones kept."""
     return C.clean_smokes(_batch(spark, folder).raw("raw_smokes"))
 
 
 def clean_bomb_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored bomb event table: raw bomb events unchanged."""
     return C.clean_bomb_events(_batch(spark, folder).raw("raw_bomb"))
 
 
