@@ -21,6 +21,13 @@ from replaylens.session import materialize
 from replaylens.sources.schemas import RAW_TABLES
 from replaylens.sources.tables import read_table
 
+# Relations the shared per-replay frames are computed from.
+SHARED_INPUTS = ("replay_files", "raw_ticks", "raw_rounds")
+
+# Shared per-replay frames already written in this application, keyed by the
+# exact input files (path, size, modification time) they were computed from.
+_WRITTEN: dict[tuple, DataFrame] = {}
+
 # Columns that identify one raw row; rows equal in them are verbatim copies.
 ROW_KEYS = {name: ("demo_key", "seq") for name in RAW_TABLES if name != "replay_files"}
 ROW_KEYS["raw_game_events"] = ("demo_key", "event_name", "seq")
@@ -37,6 +44,7 @@ class ReplayBatch:
         self.pin_digits = pin_digits
         self.materialize_shared = materialize_shared
         self._tables = dict(tables or {})
+        self._given = set(self._tables)
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -48,8 +56,36 @@ class ReplayBatch:
     def raw_tables(self) -> dict[str, DataFrame]:
         return {name: self.raw(name) for name in RAW_TABLES}
 
-    def _shared(self, name: str, df: DataFrame) -> DataFrame:
-        return materialize(df, name) if self.materialize_shared else df
+    def _input_version(self) -> tuple | None:
+        """The input files the shared frames depend on, or None if a frame was given."""
+        if self.folder is None or self._given & set(SHARED_INPUTS):
+            return None
+        sc = self.spark.sparkContext
+        jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
+        files = []
+        for name in SHARED_INPUTS:
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.folder.rstrip('/')}/{name}.parquet")
+            listing = path.getFileSystem(conf).listFiles(path, True)
+            while listing.hasNext():
+                status = listing.next()
+                files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return (sc.applicationId, self.pin_digits, tuple(sorted(files)))
+
+    def _shared(self, name: str, build) -> DataFrame:
+        """A per-replay frame, written once and read back (see the module notes).
+
+        Within one application, a batch over unchanged input files reuses the
+        frame written by an earlier batch instead of rescanning the ticks.
+        """
+        if not self.materialize_shared:
+            return build()
+        version = self._input_version()
+        if version is None:
+            return materialize(build(), name)
+        key = (version, name)
+        if key not in _WRITTEN:
+            _WRITTEN[key] = materialize(build(), name)
+        return _WRITTEN[key]
 
     def checkpoint_shared(self) -> "ReplayBatch":
         """Compute the per-replay frames now (once) and cut their lineage.
@@ -93,12 +129,12 @@ class ReplayBatch:
 
     @cached_property
     def equipment(self) -> DataFrame:
-        return self._shared("equipment", M.freeze_equipment(self.raw("raw_ticks"), self.raw("raw_rounds")))
+        return self._shared("equipment", lambda: M.freeze_equipment(self.raw("raw_ticks"), self.raw("raw_rounds")))
 
     @cached_property
     def status(self) -> DataFrame:
         """One row per listed replay with its id, metadata and reject flags."""
-        return self._shared("status", M.replay_status(
+        return self._shared("status", lambda: M.replay_status(
             self.raw("replay_files"), self.tick_summary, self.equipment, self.pin_digits))
 
     @cached_property
@@ -138,7 +174,7 @@ class ReplayBatch:
     # -- round enrichment --------------------------------------------------
     @cached_property
     def anchors(self) -> DataFrame:
-        return self._shared("anchors", R.winner_anchors(self.raw("raw_ticks")))
+        return self._shared("anchors", lambda: R.winner_anchors(self.raw("raw_ticks")))
 
     def last_rounds(self, rounds: DataFrame | None = None) -> DataFrame:
         """One raw round row per (replay, round_num): the one with the largest seq.
