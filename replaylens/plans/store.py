@@ -169,11 +169,11 @@ def _prepare(batch: ReplayBatch) -> ReplayBatch:
     return batch.checkpoint_shared()
 
 
-def run_batch(batch: ReplayBatch, store: str) -> DataFrame:
+def run_batch(batch: ReplayBatch, store: str, winner_method: str = "positions") -> DataFrame:
     """All listed replays to the twelve stored tables; returns the stored matches."""
     batch = _prepare(batch)
     write_rejects(batch, store)
-    write_tables(build_tables(batch), store)
+    write_tables(build_tables(batch, winner_method), store)
     return read_stored(batch.spark, f"{store.rstrip('/')}/matches")
 
 
@@ -184,7 +184,7 @@ def stored_match_ids(spark: SparkSession, store: str) -> DataFrame | None:
     return read_stored(spark, path).select("match_id")
 
 
-def incremental_load(batch: ReplayBatch, store: str) -> DataFrame:
+def incremental_load(batch: ReplayBatch, store: str, winner_method: str = "positions") -> DataFrame:
     """Add newly listed replays, skipping stored ones; safe to rerun after a stop.
 
     A replay is new when its match id is not in stored ``matches``. Its
@@ -200,7 +200,7 @@ def incremental_load(batch: ReplayBatch, store: str) -> DataFrame:
     if stored is not None:
         new_ids = new_ids.join(stored, "match_id", "left_anti")
     new_ids = materialize(new_ids, "new-ids")
-    tables = with_match_id(per_replay_tables(batch), new_ids)
+    tables = with_match_id(per_replay_tables(batch, winner_method), new_ids)
     tables["matches"] = batch.matches.join(new_ids.select("match_id"), "match_id", "left_semi")
     write_tables(tables, store, replace_matches=True)
     return read_stored(spark, f"{store.rstrip('/')}/matches")
@@ -218,7 +218,8 @@ def clear_match(spark: SparkSession, store: str, name: str, match_id: str) -> No
     empty.write.mode("overwrite").parquet(f"{path}/match_id={escape(match_id)}")
 
 
-def reprocess_replays(batch: ReplayBatch, store: str, keys: list[str] | DataFrame) -> DataFrame:
+def reprocess_replays(batch: ReplayBatch, store: str, keys: list[str] | DataFrame,
+                      winner_method: str = "positions") -> DataFrame:
     """Replace the stored rows of chosen replays with freshly computed ones.
 
     For each current match id of a chosen replay, every stored table ends up
@@ -238,7 +239,7 @@ def reprocess_replays(batch: ReplayBatch, store: str, keys: list[str] | DataFram
     fresh_ids = materialize(status.where(F.col("accepted")).select("demo_key", "match_id"), "fresh-ids")
     gone = [r["match_id"] for r in status.where(~F.col("accepted")).select("match_id").distinct().collect()]
     write_rejects(batch, store)
-    write_tables(with_match_id(per_replay_tables(batch), fresh_ids), store, replace_matches=True)
+    write_tables(with_match_id(per_replay_tables(batch, winner_method), fresh_ids), store, replace_matches=True)
     for name in MATCH_TABLES:
         for match_id in gone:
             clear_match(spark, store, name, match_id)
