@@ -41,9 +41,11 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("out")
     for command in ("run-batch", "incremental"):
         c = sub.add_parser(command)
+        c.add_argument("--winner-method", choices=("positions", "roster"), default="positions")
         c.add_argument("folder")
         c.add_argument("store")
     r = sub.add_parser("reprocess")
+    r.add_argument("--winner-method", choices=("positions", "roster"), default="positions")
     r.add_argument("folder")
     r.add_argument("store")
     r.add_argument("keys", nargs="+")
@@ -68,11 +70,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     batch = ReplayBatch(spark, args.folder)
     if args.command == "run-batch":
-        stored = store.run_batch(batch, args.store)
+        stored = store.run_batch(batch, args.store, args.winner_method)
     elif args.command == "incremental":
-        stored = store.incremental_load(batch, args.store)
+        stored = store.incremental_load(batch, args.store, args.winner_method)
     else:
-        stored = store.reprocess_replays(batch, args.store, args.keys)
+        stored = store.reprocess_replays(batch, args.store, args.keys, args.winner_method)
     print(f"{stored.count()} matches stored in {args.store}")
     return 0
 

@@ -22,3 +22,11 @@ def test_query_writes_parquet(spark):
 
 def test_unknown_job_is_refused():
     assert main(["query", "no_such_job", "/nowhere", "/nowhere"]) == 2
+
+
+def test_run_batch_with_roster_winners(spark, capsys):
+    store = os.path.join(tempfile.mkdtemp(prefix="cli-store-"), "replays")
+    assert main(["run-batch", "--winner-method", "roster", data_folder("sf0.001"), store]) == 0
+    assert "matches stored" in capsys.readouterr().out
+    rounds = spark.read.parquet(os.path.join(store, "rounds"))
+    assert "winner_team_name" in rounds.columns and rounds.count() > 0
