@@ -18,12 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylens.llm.words import text_slices
 
-# Documents per language that the model is trained on at most, taken in hash order of their id.
+# Documents per language that the model is trained on, about; chosen by a hash of their id.
 PER_LANGUAGE = 1500
 BUCKETS, DIMENSIONS, EPOCHS = 1 << 16, 16, 6
 REJECT = 0.5
@@ -132,14 +132,14 @@ def train(examples: list[tuple[int, bool, np.ndarray, np.ndarray]], languages: t
 def fit_language_model(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Train on documents (doc_id, text, lang) whose language is known.
 
-    At most ``per_language`` documents of each language take part, each once
-    with its whole text and once with a short piece of it, so that short texts
-    are learned too. Rows without text, language or any letter are left out.
+    About ``per_language`` documents of each language take part, each once with
+    its whole text and once with a short piece of it, so that short texts are
+    learned too. Rows without id, text, language or any letter are left out.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    usable = docs.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-    rows = usable.join(chosen.select("doc_id").distinct(), "doc_id").select(
+    usable = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & _has_letter(F.col("text")))
+    held = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("held"))  # a row per language
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    rows = usable.join(F.broadcast(held), "lang").where(share * F.col("held") < per_language).select(
         "lang", (F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(5)) == 0).alias("aside"), F.explode(F.array(
             "text", F.expr("substr(text, 1 + cast(pmod(xxhash64(doc_id, 3), greatest(length(text) - 40, 1)) as int), 40)"))).alias("text"))
     found = rows.mapInArrow(_examples, "lang string, aside boolean, buckets binary, shares binary").collect()

@@ -79,13 +79,18 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
 
 
 class Words:
-    """Words of some texts: byte starts and ends, hashes, and each text's first word."""
+    """Words of some texts: byte starts and ends, hashes, and each text's first word.
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False):
+    ``blank`` marks the bytes that separate words; ``lower`` reads A-Z as a-z.
+    """
+
+    base = _BASE
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False, blank: np.ndarray = _BLANK):
         if lower:
             data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
         solid = np.zeros(len(data) + 1, bool)
-        solid[:-1] = ~_BLANK[data]
+        solid[:-1] = ~blank[data]
         begins, stops = solid.copy(), np.zeros(len(data) + 1, bool)
         begins[1:] &= ~solid[:-1]
         stops[1:] = solid[:-1] & ~solid[1:]
@@ -94,10 +99,10 @@ class Words:
         cut = cut[solid[cut] & solid[cut - 1]]  # two texts that meet without white space
         begins[cut] = True
         stops[cut] = True
-        self.data = data
+        self.bytes = _BYTE[data]
         self.starts, self.ends = np.flatnonzero(begins), np.flatnonzero(stops)
         self.first = np.searchsorted(self.starts, offsets)
-        self.hashes = run_hashes(_BYTE[data], self.starts, self.ends, _BASE)
+        self.hashes = run_hashes(self.bytes, self.starts, self.ends, _BASE)
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
