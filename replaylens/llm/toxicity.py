@@ -138,11 +138,11 @@ def label_model(votes: np.ndarray, prior: float, start: np.ndarray | None = None
     """Posterior chance of "toxic" per row of 0/1 votes, from voters of unknown and related accuracy.
 
     Expectation maximisation over each voter's rate of votes on toxic and on
-    clean rows, from ``start`` (labels known already, or else whether anyone
-    votes). What voters still share once the label is known is their
+    clean rows, from ``start``: labels known already, or else the rows with
+    most votes. What voters still share once the label is known is their
     correlation; a voter's evidence is divided by how much of it others repeat.
     """
-    posterior = np.clip(votes.any(axis=1) if start is None else start, 0.02, 0.98).astype(float)
+    posterior = np.clip(votes.sum(axis=1) > np.quantile(votes.sum(axis=1), 1 - prior) if start is None else start, 0.02, 0.98).astype(float)
     weight = np.ones(votes.shape[1])
     for step in range(rounds):
         on = (votes.T @ posterior + 0.5) / (posterior.sum() + 1)
