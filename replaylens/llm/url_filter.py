@@ -39,7 +39,7 @@ m.weather.example/today www.museum.example/visit recipes.kitchen.example/bread f
 school.example/en/12 www.hospital.example/contact journal.science.example/article/45 blog.reader.example/page shop.books.example/fiction
 www.football.example/results music.radio.example/live help.software.example/install data.statistics.example/table www.court.example/rulings
 therapist.example/about www.theatre.example/programme blog.thread.example/en/3 www.other.example/fr/7 m.tether.example/de/99.html
-m.these.example/en/8 m.thesis.example/en/77 whether.example/fr/6 m.than.example/es/30 cinema.example/en/14 intercity.example/de/52
+example.example/ www.example.example/ m.these.example/en/8 m.thesis.example/en/77 whether.example/fr/6 m.than.example/es/30 cinema.example/en/14 intercity.example/de/52
 m.there.example/en/431.html www.thousand.example/en/9 within.example/es/70 m.that.example/de/5 internet.example/en/2 action.example/en/90
 www.north.example/es/18 blog.inner.example/en/240 anthem.example/en/5 www.ingest.example/en/61 m.station.example/fr/302
 """
