@@ -8,6 +8,8 @@ passing through the driver between iterations.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,7 +21,6 @@ from replaylens.session import materialize
 
 TRAIN_BELOW = 8000
 HOTSPOTS = 8
-MAX_ITERATIONS = 200
 
 
 def round_win_examples(last_rounds: DataFrame, equipment: DataFrame, ids: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def _nearest_centroid(state: dict) -> F.Column:
 
 
 def death_hotspot_clusters(spark: SparkSession, kills: DataFrame, info: DataFrame,
-                           k: int = HOTSPOTS, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+                           k: int = HOTSPOTS, max_iterations: int | None = None) -> DataFrame:
     """K-means fixed point of death positions per map, k = min(8, distinct points).
 
     Points are weighted distinct positions. Each iteration assigns every
@@ -92,7 +93,8 @@ def death_hotspot_clusters(spark: SparkSession, kills: DataFrame, info: DataFram
     every centroid is the mean of its points. An emptied cluster is
     re-seeded at the point farthest from its centroid. Each iteration is one
     scan of the checkpointed points and one partial aggregate; the centroids
-    travel inside the expression.
+    travel inside the expression. A limit given as ``max_iterations`` raises an
+    error when it is reached, so unsettled clusters are never returned.
     """
     placed = kills.where(F.col("victim_X").isNotNull() & F.col("victim_Y").isNotNull()).join(
         info.select("demo_key", "map_name"), "demo_key"
@@ -109,7 +111,9 @@ def death_hotspot_clusters(spark: SparkSession, kills: DataFrame, info: DataFram
     }
     previous = None
     assigned = None
-    for _ in range(max_iterations):
+    for step in count():
+        if step == max_iterations:
+            raise RuntimeError(f"the hot spots did not settle in {max_iterations} iterations")
         assigned = points.withColumn("cid", _nearest_centroid(state))
         sums = {
             (r["map_name"], r["cid"]): (r["n"], r["sx"], r["sy"])

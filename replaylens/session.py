@@ -40,8 +40,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure reliable checkpoints have a folder, and return it.
 
     Uses the folder already set on the context, else the session's
-    ``spark.checkpoint.dir``. Only when neither is set (a local run or a
-    test) does it create a fresh local folder.
+    ``spark.checkpoint.dir``. When neither is set, a local session gets a fresh
+    local folder; a cluster gets an error, since its machines would each write
+    to a disk that the others cannot read.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +50,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="replaylens-checkpoints-")

@@ -133,3 +133,12 @@ def test_round_win_model_quality(spark):
         auc = (ranks[y == 1].sum() - n1 * (n1 + 1) / 2) / (n1 * n0)
         loss = -np.mean(y * np.log(np.clip(p, 1e-15, 1)) + (1 - y) * np.log(np.clip(1 - p, 1e-15, 1)))
         assert auc >= 0.65 and loss <= 0.67
+
+
+def test_hotspots_that_do_not_settle_raise(spark):
+    from replaylens.operators.models import death_hotspot_clusters
+
+    kills = spark.createDataFrame([("m", float(i * i % 97), float(i * 7 % 31)) for i in range(60)], "demo_key string, victim_X double, victim_Y double")
+    info = spark.createDataFrame([("m", "map")], "demo_key string, map_name string")
+    with pytest.raises(RuntimeError):
+        death_hotspot_clusters(spark, kills, info, max_iterations=1)
