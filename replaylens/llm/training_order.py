@@ -38,24 +38,26 @@ def permute(index: np.ndarray, size: int, key: int = KEY, rounds: int = 6) -> np
     return slot.astype(np.int64)
 
 
-def _tokenizer(path: str):
-    """An Arrow function from texts to token ids with an end mark; each worker loads the ranks once."""
+def _sequences(path: str, length: int):
+    """An Arrow function from texts to records of ``length`` two-byte token ids; each worker loads the ranks once."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
     held: list = []
 
-    def tokens(texts: pa.Array) -> pa.Array:
+    def records(texts: pa.Array) -> pa.Array:
         import tiktoken
 
         if not held:
             held.append(tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}))
-        return pa.array([[*held[0].encode_ordinary(t or ""), END] for t in texts.to_pylist()], pa.list_(pa.int32()))
+        out = []
+        for text in texts:
+            ids = np.array(held[0].encode_ordinary(text.as_py() or ""), np.uint16)
+            full = np.full((len(ids) // length + 1, length), END, np.uint16)
+            full.reshape(-1)[:len(ids)] = ids
+            out.append([row.tobytes() for row in full])
+        return pa.array(out, pa.list_(pa.binary()))
 
-    return F.arrow_udf(tokens, "array<int>")
-
-
-def _pack(ids: pa.Array) -> pa.Array:
-    return pa.array([np.array(row, np.uint16).tobytes() for row in ids.to_pylist()], pa.binary())
+    return F.arrow_udf(records, "array<binary>")
 
 
 def in_training_order(docs: DataFrame, ranks: str, length: int = LENGTH, shard: int = SHARD, key: int = KEY) -> DataFrame:
@@ -64,11 +66,8 @@ def in_training_order(docs: DataFrame, ranks: str, length: int = LENGTH, shard:
     ``tokens`` holds ``length`` ids of two bytes; a document's last sequence is
     filled up with end marks. Null and empty texts give one such sequence.
     """
-    parts = docs.select("doc_id", _tokenizer(ranks)("text").alias("ids")).select("doc_id", F.posexplode(F.expr(
-        f"transform(sequence(0, (size(ids) - 1) div {length}), i -> slice(ids, int(i) * {length} + 1, {length}))")).alias("part", "ids"))
-    full = F.concat("ids", F.array_repeat(F.lit(END), F.lit(length) - F.size("ids")))
-    stored = materialize(parts.select("doc_id", "part", F.arrow_udf(_pack, "binary")(full).alias("tokens"),
-                                      F.monotonically_increasing_id().alias("id")), "sequences")
+    parts = docs.select("doc_id", F.posexplode(_sequences(ranks, length)("text")).alias("part", "tokens"))
+    stored = materialize(parts.withColumn("id", F.monotonically_increasing_id()), "sequences")
     block = F.shiftright("id", 33)
     counts = sorted(stored.groupBy(block.alias("block")).count().collect())  # a row for each task that wrote
     total, first = 0, {}
