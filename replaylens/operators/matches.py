@@ -8,7 +8,7 @@ map-side partial aggregation before anything else looks at it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaylens.functions.columns import match_pin, utc_wall_clock
@@ -216,12 +216,14 @@ def resolve_collisions(flags: DataFrame) -> DataFrame:
     )
 
 
+def reject_reasons() -> Column:
+    """The reasons that apply to a replay, as an array of codes."""
+    return F.array_compact(F.array(*[F.when(F.col(r), F.lit(r)) for r in REASONS]))
+
+
 def replay_rejects(status: DataFrame) -> DataFrame:
     """One row per (listed replay, reason) for every reason that applies."""
-    reasons = F.array(*[F.when(F.col(r), F.lit(r)) for r in REASONS])
-    return status.where(~F.col("accepted")).select(
-        "demo_key", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason")
-    )
+    return status.where(~F.col("accepted")).select("demo_key", F.explode(reject_reasons()).alias("reason"))
 
 
 def accepted_keys(status: DataFrame) -> DataFrame:

@@ -443,8 +443,9 @@ def with_match_id(spark: SparkSession, folder: str) -> DataFrame:
 def write_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the twelve tables to a new store; rows of each table as read back."""
     store = scratch_folder(spark, "store")
-    ST.write_tables(ST.build_tables(_batch(spark, folder).checkpoint_shared()), store)
-    return _table_counts({name: ST.read_stored(spark, f"{store}/{name}") for name in ST.ALL_TABLES})
+    b = _batch(spark, folder).checkpoint_shared()
+    ST.write_tables(ST.with_match_id(ST.per_replay_tables(b), b.accepted_ids), store, ST.match_records(b.status))
+    return _table_counts({name: ST.read_stored(spark, store, name) for name in ST.ALL_TABLES})
 
 
 def run_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,24 +1,25 @@
 """Building the twelve analysis tables and storing them.
 
-Layout of a store folder:
-
-* ``<store>/matches``: one row per stored match, unpartitioned. It is
-  written after every other table of a run, so a row here means the
-  match is complete.
-* ``<store>/<table>`` for the eleven per-match tables: Parquet partitioned
-  by ``match_id``. Reading a table back gives ``match_id`` as its last
-  column, and replacing the rows of one match is a dynamic partition
-  overwrite that touches only that match's folder.
-* ``<store>/rejects``: (demo_key, reason) of the latest run over all
-  listed replays.
-
-Appends match columns by name and refuse a schema that differs from the
-stored one. Nothing here deletes files itself; replacing rows goes through
-Spark's overwrite modes on the folders this module writes.
+A store only ever grows by loads. Each load has a number and writes its rows to
+new folders, so nothing that is stored gets rewritten:
+
+* ``<store>/<table>/load=<n>`` for the eleven per-match tables.
+* ``<store>/checks/load=<n>``: every replay that the load checked, with its match
+  id and the reasons to reject it.
+* ``<store>/matches/load=<n>``: one row per match stored by the load and one per
+  replay whose earlier rows no longer count. It is written last.
+
+Readers keep the rows of loads that ``matches`` records. What an interrupted load
+left is therefore never seen, and a match is added, replaced or removed in
+one step. One writer at a time may load into a store. ``compact`` gathers what is
+current in a single load.
 """
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,9 @@ MATCH_TABLES = (
     "shots", "he_grenades", "flashbangs", "infernos", "smokes",
 )
 ALL_TABLES = MATCH_TABLES + ("matches",)
+MATCH_COLUMNS = ("match_id", "tournament_id", "date", "team1", "team2", "map_name")
+_RECORDS = ("demo_key string, match_id string, tournament_id string, date timestamp_ntz, team1 string, team2 string, "
+            "map_name string, removed boolean")
 
 
 class SchemaMismatchError(ValueError):
@@ -82,80 +86,119 @@ def build_tables(batch: ReplayBatch, winner_method: str = "positions") -> dict[s
     return tables
 
 
-def stored_schema(spark: SparkSession, path: str):
-    """Schema of a stored table, or None when nothing is stored there yet."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    return read_stored(spark, path).schema
+def _holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether any load has finished writing to a table folder."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/load=*/*.parquet")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
+def _all_loads(spark: SparkSession, store: str, name: str) -> DataFrame | None:
+    """All rows of a table with their ``load``, recorded or not; None before the first."""
+    path = f"{store.rstrip('/')}/{name}"
+    return spark.read.parquet(path).withColumn("load", F.col("load").cast("bigint")) if _holds_files(spark, path) else None
+
+
+def _log(spark: SparkSession, store: str) -> DataFrame:
+    log = _all_loads(spark, store, "matches")
+    return spark.createDataFrame([], f"{_RECORDS}, load bigint") if log is None else log
+
+
+def stored_records(spark: SparkSession, store: str) -> DataFrame:
+    """(demo_key, the columns of ``matches``, load) of every match that is stored now."""
+    log = _log(spark, store)
+    gone = log.where("removed").groupBy("demo_key").agg(F.max("load").alias("gone"))
+    kept = log.where(~F.col("removed")).join(gone, "demo_key", "left").where(F.col("gone").isNull() | (F.col("load") >= F.col("gone")))
+    return kept.select("demo_key", *MATCH_COLUMNS, "load")
+
+
+def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """The current rows of a stored table."""
+    records = stored_records(spark, store)
+    if name == "matches":
+        return records.select(*MATCH_COLUMNS)
+    rows = _all_loads(spark, store, name)
+    if rows is None:
+        raise ValueError(f"no load has stored {name} in {store}")
+    return rows.join(records.select("match_id", "load"), ["match_id", "load"], "left_semi").select(
+        *[F.col(f"`{c}`") for c in rows.columns if c != "load"])
+
+
+def stored_checks(spark: SparkSession, store: str) -> DataFrame:
+    """(demo_key, match_id, reasons) of every replay checked so far, by its latest check."""
+    checks = _all_loads(spark, store, "checks")
+    if checks is None:
+        return spark.createDataFrame([], "demo_key string, match_id string, reasons array<string>")
+    checks = checks.join(_log(spark, store).select("load").distinct(), "load", "left_semi")
+    latest = checks.groupBy("demo_key").agg(F.max("load").alias("load"))
+    return checks.join(latest, ["demo_key", "load"], "left_semi").select("demo_key", "match_id", "reasons")
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """A stored table; a partition column ``match_id`` is always text."""
-    df = spark.read.parquet(path)
-    if "match_id" in df.columns:
-        df = df.withColumn("match_id", F.col("match_id").cast("string"))
-    return df
+def stored_rejects(spark: SparkSession, store: str) -> DataFrame:
+    """(demo_key, reason) of every replay that its latest check rejected."""
+    return stored_checks(spark, store).select("demo_key", F.explode("reasons").alias("reason"))
 
 
 def _aligned(df: DataFrame, schema, name: str) -> DataFrame:
     """``df`` with the stored column order, or an error if columns or types differ."""
     if schema is None:
         return df
-    want = [(f.name, f.dataType) for f in schema.fields]
-    have = {f.name: f.dataType for f in df.schema.fields}
-    if sorted(have) != sorted(n for n, _ in want) or any(have[n] != t for n, t in want):
-        raise SchemaMismatchError(
-            f"{name}: stored columns {[(n, t.simpleString()) for n, t in want]} differ from "
-            f"new columns {[(n, t.simpleString()) for n, t in have.items()]}"
-        )
+    want = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    have = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    if sorted(have) != sorted(want):
+        raise SchemaMismatchError(f"{name}: stored columns {want} differ from new columns {have}")
     return df.select(*[F.col(f"`{n}`") for n, _ in want])
 
 
-def write_table(df: DataFrame, store: str, name: str, replace_matches: bool = False) -> None:
-    """Append ``df`` to ``<store>/<name>`` by column name, creating it on first write.
+def next_load(spark: SparkSession, store: str) -> int:
+    """A load number above all recorded ones."""
+    last = _log(spark, store).agg(F.max("load")).first()[0]
+    return max(time.time_ns() // 1000, (last or 0) + 1)
 
-    With ``replace_matches``, the rows of every match present in ``df``
-    replace that match's stored rows (dynamic partition overwrite) instead
-    of adding to them. Per-match tables are clustered by ``match_id`` first,
-    so each match lands in one file per table.
+
+def write_table(df: DataFrame, store: str, name: str, load: int) -> None:
+    """Write the rows that a load adds to a table; they count once the load is recorded.
+
+    Columns go by name and have to be those already stored. Rows are sorted by match
+    within each file, so that reading one match can skip most row groups.
     """
-    path = f"{store.rstrip('/')}/{name}"
-    df = _aligned(df, stored_schema(df.sparkSession, path), name)
-    if name == "matches":
-        df.write.mode("append").parquet(path)
-        return
-    writer = df.repartition("match_id").write.partitionBy("match_id")
-    if replace_matches:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    else:
-        writer.mode("append").parquet(path)
+    stored = _all_loads(df.sparkSession, store, name)
+    df = _aligned(df, None if stored is None else stored.drop("load").schema, name)
+    df.sortWithinPartitions("match_id").write.parquet(f"{store.rstrip('/')}/{name}/load={load}")
 
 
-def write_tables(tables: dict[str, DataFrame], store: str, replace_matches: bool = False) -> None:
-    """Write the per-match tables first and ``matches`` last.
+def write_tables(tables: dict[str, DataFrame], store: str, records: DataFrame,
+                 removed: DataFrame | None = None, checks: DataFrame | None = None) -> None:
+    """Store ``tables`` as one load and record it.
 
-    The per-match tables are independent, so their write jobs are submitted
-    together from driver threads and share the cluster; ``matches`` starts
-    only after every one of them has committed.
+    ``records`` holds ``demo_key`` and the columns of ``matches`` for each match of the load.
+    What earlier loads stored for each ``demo_key`` of ``removed`` stops counting in
+    the same step. The tables are independent, so their write jobs are submitted
+    together and share the cluster.
     """
-    from concurrent.futures import ThreadPoolExecutor
+    spark = records.sparkSession
+    load = next_load(spark, store)
+    tables = tables | ({} if checks is None else {"checks": checks})
+    if tables:
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            for done in [pool.submit(write_table, df, store, name, load) for name, df in tables.items()]:
+                done.result()
+    # A row without a replay marks the load as complete, even if it stored no match.
+    mark = spark.range(1).select(F.lit(None).cast("string").alias("demo_key"))
+    ended = mark if removed is None else mark.unionByName(removed.select("demo_key").distinct())
+    log = records.select("demo_key", *MATCH_COLUMNS).withColumn("removed", F.lit(False)).unionByName(
+        ended.withColumn("removed", F.lit(True)), allowMissingColumns=True)
+    log.write.parquet(f"{store.rstrip('/')}/matches/load={load}")
+
 
-    names = [name for name in MATCH_TABLES if name in tables]
-    if names:
-        with ThreadPoolExecutor(max_workers=len(names)) as pool:
-            futures = [pool.submit(write_table, tables[name], store, name, replace_matches) for name in names]
-            for future in futures:
-                future.result()
-    if "matches" in tables:
-        write_table(tables["matches"], store, "matches")
+def match_records(status: DataFrame) -> DataFrame:
+    """``demo_key`` and the columns of ``matches`` for each accepted replay."""
+    return status.where("accepted").select("demo_key", *MATCH_COLUMNS)
 
 
-def write_rejects(batch: ReplayBatch, store: str) -> None:
-    """The current reject rows of all listed replays."""
-    batch.rejects.write.mode("overwrite").parquet(f"{store.rstrip('/')}/rejects")
+def replay_checks(status: DataFrame) -> DataFrame:
+    """(demo_key, match_id, reasons) for each checked replay."""
+    return status.select("demo_key", "match_id", M.reject_reasons().alias("reasons"))
 
 
 def _prepare(batch: ReplayBatch) -> ReplayBatch:
@@ -169,85 +212,56 @@ def _prepare(batch: ReplayBatch) -> ReplayBatch:
     return batch.checkpoint_shared()
 
 
-def run_batch(batch: ReplayBatch, store: str, winner_method: str = "positions") -> DataFrame:
-    """All listed replays to the twelve stored tables; returns the stored matches."""
-    batch = _prepare(batch)
-    write_rejects(batch, store)
-    write_tables(build_tables(batch, winner_method), store)
-    return read_stored(batch.spark, f"{store.rstrip('/')}/matches")
+def store_replays(batch: ReplayBatch, store: str, ids: DataFrame, winner_method: str = "positions",
+                  removed: DataFrame | None = None, checks: DataFrame | None = None) -> DataFrame:
+    """Build and store the tables of the replays in ``ids`` (demo_key, match_id); returns the stored matches."""
+    tables = with_match_id(per_replay_tables(batch, winner_method), ids)
+    records = match_records(batch.status).join(ids, "demo_key", "left_semi")
+    write_tables(tables, store, records, removed, replay_checks(batch.status) if checks is None else checks)
+    return read_stored(batch.spark, store, "matches")
 
 
-def stored_match_ids(spark: SparkSession, store: str) -> DataFrame | None:
-    path = f"{store.rstrip('/')}/matches"
-    if stored_schema(spark, path) is None:
-        return None
-    return read_stored(spark, path).select("match_id")
+def run_batch(batch: ReplayBatch, store: str, winner_method: str = "positions") -> DataFrame:
+    """All listed replays to the twelve stored tables, after what is there; returns the stored matches."""
+    batch = _prepare(batch)
+    return store_replays(batch, store, batch.accepted_ids, winner_method)
 
 
 def incremental_load(batch: ReplayBatch, store: str, winner_method: str = "positions") -> DataFrame:
-    """Add newly listed replays, skipping stored ones; safe to rerun after a stop.
+    """Bring a store up to date with a listing of all replays so far; safe to rerun after a stop.
 
-    A replay is new when its match id is not in stored ``matches``. Its
-    per-match tables are written with dynamic partition overwrite, so rows
-    left by an interrupted earlier run are replaced, not doubled; its
-    ``matches`` row is appended last.
+    Replays that are stored under their match id stay as they are, new ones are
+    added, and a stored one that no longer passes (a later file may share its
+    match id) is removed.
     """
     batch = _prepare(batch)
-    spark = batch.spark
-    write_rejects(batch, store)
-    stored = stored_match_ids(spark, store)
-    new_ids = batch.accepted_ids
-    if stored is not None:
-        new_ids = new_ids.join(stored, "match_id", "left_anti")
-    new_ids = materialize(new_ids, "new-ids")
-    tables = with_match_id(per_replay_tables(batch, winner_method), new_ids)
-    tables["matches"] = batch.matches.join(new_ids.select("match_id"), "match_id", "left_semi")
-    write_tables(tables, store, replace_matches=True)
-    return read_stored(spark, f"{store.rstrip('/')}/matches")
-
-
-def clear_match(spark: SparkSession, store: str, name: str, match_id: str) -> None:
-    """Leave the stored partition of one match with no rows."""
-    path = f"{store.rstrip('/')}/{name}"
-    schema = stored_schema(spark, path)
-    if schema is None:
-        return
-    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    fields = [f for f in schema.fields if f.name != "match_id"]
-    empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-    empty.write.mode("overwrite").parquet(f"{path}/match_id={escape(match_id)}")
+    stored = stored_records(batch.spark, store).select("demo_key", "match_id")
+    both = ["demo_key", "match_id"]
+    new_ids = materialize(batch.accepted_ids.join(stored, both, "left_anti"), "new-ids")
+    removed = stored.join(batch.accepted_ids, both, "left_anti").join(batch.status, "demo_key", "left_semi")
+    return store_replays(batch, store, new_ids, winner_method, removed)
 
 
 def reprocess_replays(batch: ReplayBatch, store: str, keys: list[str] | DataFrame,
                       winner_method: str = "positions") -> DataFrame:
-    """Replace the stored rows of chosen replays with freshly computed ones.
+    """Replace everything stored for chosen replays by what is computed now.
 
-    For each current match id of a chosen replay, every stored table ends up
-    with exactly the rows computed now; a chosen replay that is now rejected
-    keeps no rows. Other matches are untouched. Running it twice gives the
-    same tables.
+    That covers earlier match ids of a chosen replay and other replays stored
+    under its present id. A chosen replay that is now rejected keeps no rows.
+    Other matches are untouched. Running it twice gives the same tables.
     """
     batch = _prepare(batch)
     spark = batch.spark
-    if isinstance(keys, DataFrame):
-        chosen = keys.select("demo_key")
-    elif keys:
-        chosen = spark.range(1).select(F.explode(F.array(*[F.lit(k) for k in keys])).alias("demo_key"))
-    else:
-        chosen = spark.range(0).select(F.lit(None).cast("string").alias("demo_key"))
-    status = batch.status.join(chosen, "demo_key", "left_semi").where(F.col("match_id").isNotNull())
-    fresh_ids = materialize(status.where(F.col("accepted")).select("demo_key", "match_id"), "fresh-ids")
-    gone = [r["match_id"] for r in status.where(~F.col("accepted")).select("match_id").distinct().collect()]
-    write_rejects(batch, store)
-    write_tables(with_match_id(per_replay_tables(batch, winner_method), fresh_ids), store, replace_matches=True)
-    for name in MATCH_TABLES:
-        for match_id in gone:
-            clear_match(spark, store, name, match_id)
-    path = f"{store.rstrip('/')}/matches"
-    touched = status.select("match_id")
-    kept = read_stored(spark, path).join(touched, "match_id", "left_anti") \
-        if stored_schema(spark, path) is not None else None
-    fresh = batch.matches.join(fresh_ids.select("match_id"), "match_id", "left_semi")
-    merged = materialize(kept.unionByName(fresh) if kept is not None else fresh, "matches")
-    merged.write.mode("overwrite").parquet(path)
-    return read_stored(spark, path)
+    chosen = keys.select("demo_key") if isinstance(keys, DataFrame) else spark.createDataFrame([(k,) for k in keys], "demo_key string")
+    status = batch.status.join(chosen, "demo_key", "left_semi")
+    fresh_ids = materialize(status.where("accepted").select("demo_key", "match_id"), "fresh-ids")
+    stored = stored_records(spark, store)
+    removed = stored.join(chosen, "demo_key", "left_semi").unionByName(stored.join(status, "match_id", "left_semi"), allowMissingColumns=True)
+    return store_replays(batch, store, fresh_ids, winner_method, removed)
+
+
+def compact(spark: SparkSession, store: str) -> None:
+    """Gather all current rows in one new load; folders of earlier loads can then be deleted by their owner."""
+    records = stored_records(spark, store)
+    tables = {name: read_stored(spark, store, name) for name in MATCH_TABLES}
+    write_tables(tables, store, records, removed=records, checks=stored_checks(spark, store))

@@ -1,17 +1,13 @@
 """Continuous loading of replays as their files are listed.
 
-The listing is a stream; each micro-batch of newly listed files is loaded by
-``load_new_files`` inside ``foreachBatch``. Spark's checkpoint records which
-files were handled, so after a stop the stream resumes with the next file.
-A micro-batch that is replayed after a crash is harmless: its per-replay
-checks are rewritten under its own epoch, tables of matches not yet in
-``matches`` are replaced rather than appended, and ``matches`` is written
-last.
-
-Only the replays of the current micro-batch are decoded into tables. The
-one rule that spans replays, two replays sharing a match id, is settled
-over the stored per-replay checks of every file listed so far; a stored
-match that turns out to collide is removed again.
+The listing is a stream; each micro-batch of newly listed files becomes one load
+of the store inside ``foreachBatch``. Spark's checkpoint records which files were
+handled, so after a stop the stream resumes with the next file. A micro-batch that
+runs again replaces what its first run stored.
+
+Two replays that share a match id are both rejected, also when they arrive in
+different micro-batches. Only the new ids are looked up among the earlier checks;
+nothing stored is written again.
 """
 
 from __future__ import annotations
@@ -27,65 +23,41 @@ from replaylens.session import materialize
 from replaylens.sources.schemas import RAW_TABLES, require_valid
 from replaylens.sources.tables import read_table
 
-_CHECK_COLUMNS = [
-    "demo_key", "path", "tournament_id", "file_name", "date", "length",
-    "map_name", "team1", "team2", "match_id", *M.REASONS[:-1],
-]
-
 
-def load_new_files(spark: SparkSession, raw_folder: str, store: str, files: DataFrame, epoch: int) -> None:
+def load_new_files(spark: SparkSession, raw_folder: str, store: str, files: DataFrame) -> None:
     """Load the replays of one micro-batch of newly listed files into ``store``."""
-    store = store.rstrip("/")
-    keys = [r["demo_key"] for r in files.select("demo_key").distinct().collect()]
-    if not keys:
+    low, high = files.agg(F.min("demo_key"), F.max("demo_key")).first()
+    if low is None:
         return
-    # The micro-batch is bounded by the trigger size, so its keys form a
-    # literal filter that Parquet row-group statistics can use.
+    # The range lets Parquet skip row groups; the join keeps the exact replays.
     tables = {
-        name: read_table(spark, raw_folder, name).where(F.col("demo_key").isin(keys))
+        name: read_table(spark, raw_folder, name).where(F.col("demo_key").between(low, high)).join(files, "demo_key", "left_semi")
         for name in RAW_TABLES if name != "replay_files"
     }
     tables["replay_files"] = files
     require_valid(tables)
     batch = ReplayBatch(spark, raw_folder, tables).checkpoint_shared()
 
-    checks = batch.status.select(*_CHECK_COLUMNS).withColumn("epoch", F.lit(epoch).cast("bigint"))
-    checks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch") \
-        .parquet(f"{store}/checks")
-    everything = materialize(M.resolve_collisions(spark.read.parquet(f"{store}/checks").drop("epoch")), "checks")
-    everything.transform(M.replay_rejects).write.mode("overwrite").parquet(f"{store}/rejects")
-
-    mine = everything.where(F.col("demo_key").isin(keys))
-    batch.with_status(mine)
-    stored = ST.stored_match_ids(spark, store)
-    new_ids = batch.accepted_ids
-    if stored is not None:
-        new_ids = new_ids.join(stored, "match_id", "left_anti")
-    new_ids = materialize(new_ids, "new-ids")
-    tables_out = ST.with_match_id(ST.per_replay_tables(batch), new_ids)
-    tables_out["matches"] = batch.matches.join(new_ids.select("match_id"), "match_id", "left_semi")
-    ST.write_tables(tables_out, store, replace_matches=True)
-
-    if stored is not None:
-        collided = everything.where(F.col(M.ID_COLLISION)).select("match_id").join(stored, "match_id", "left_semi")
-        gone = [r["match_id"] for r in collided.distinct().collect()]
-        if gone:
-            _remove_matches(spark, store, gone)
-
+    status = batch.status
+    no_other_reason = F.size(F.array_remove("reasons", M.ID_COLLISION)) == 0
+    sharing = status.where(F.col("accepted") | F.col(M.ID_COLLISION))
+    rivals = materialize(ST.stored_checks(spark, store).where(no_other_reason).join(sharing, "match_id", "left_semi").join(
+        status, "demo_key", "left_anti").select("demo_key", "match_id"), "rivals")
+    taken = rivals.select("match_id", F.lit(True).alias("taken")).distinct()
+    clash = F.coalesce("taken", F.lit(False)) & F.col("accepted")
+    batch.with_status(materialize(status.join(taken, "match_id", "left").withColumn(M.ID_COLLISION, F.col(M.ID_COLLISION) | clash).withColumn(
+        "accepted", F.col("accepted") & ~clash).drop("taken"), "status"))
 
-def _remove_matches(spark: SparkSession, store: str, match_ids: list[str]) -> None:
-    for name in ST.MATCH_TABLES:
-        for match_id in match_ids:
-            ST.clear_match(spark, store, name, match_id)
-    path = f"{store}/matches"
-    kept = materialize(ST.read_stored(spark, path).where(~F.col("match_id").isin(match_ids)), "matches")
-    kept.write.mode("overwrite").parquet(path)
+    removed = files.select("demo_key").unionByName(rivals.select("demo_key"))
+    removed = ST.stored_records(spark, store).join(removed, "demo_key", "left_semi")
+    checks = ST.replay_checks(batch.status).unionByName(rivals.withColumn("reasons", F.array(F.lit(M.ID_COLLISION))))
+    ST.store_replays(batch, store, batch.accepted_ids, removed=removed, checks=checks)
 
 
 def start_ingest(spark: SparkSession, listing: DataFrame, raw_folder: str, store: str,
                  checkpoint: str) -> StreamingQuery:
     """Start loading every file that appears in the ``listing`` stream."""
-    def handle(files: DataFrame, epoch: int) -> None:
-        load_new_files(spark, raw_folder, store, files, epoch)
+    def handle(files: DataFrame, _epoch: int) -> None:
+        load_new_files(spark, raw_folder, store, files)
 
     return listing.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).start()
