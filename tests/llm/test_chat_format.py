@@ -1,14 +1,18 @@
 """Cheapest repairs against trying every repair, and rendered transcripts made up for the test."""
 
+from collections import defaultdict
 from itertools import product
 
 import pytest
 
-from replaylens.llm.chat_format import INSERT, MERGE, NEXT, RELABEL, START, render_conversations, repair
+from replaylens.llm import chat_format
+from replaylens.llm.chat_format import INSERT, MERGE, NEXT, RELABEL, ROLES, START, render_conversations
+
+TURNS = "conv_id long, turn int, role string, text string"
 
 
 def cheapest(roles):
-    """Every choice of new role and repair for every turn."""
+    """Lowest cost over every choice of new role and repair for every turn."""
     best = float("inf")
     for choice in product(product(range(3), (0, 1, 3, 4)), repeat=len(roles)):
         state, cost = START, 0.0
@@ -25,18 +29,50 @@ def cheapest(roles):
     return best
 
 
-@pytest.mark.parametrize("roles", [r for n in (1, 2, 3) for r in product(range(4), repeat=n)])
-def test_repairs_cost_no_more_than_any_other(roles):
-    turns, closes = repair(list(roles))
-    cost = INSERT * closes + sum(RELABEL * (g != r) + (MERGE if k == 1 else INSERT if k else 0) for g, (r, k) in zip(roles, turns))
-    assert cost == cheapest(roles)
+def transcripts(turns):
+    """{conv_id: rows in order}."""
+    found = defaultdict(list)
+    for row in sorted(render_conversations(turns).collect(), key=lambda r: r.at):
+        found[row.conv_id].append(row)
+    return found
+
+
+def cost_of(roles, rows):
+    """Cost of what was done, read from the rendered text; also checks that its order of roles is legal."""
+    seen = [line[2:-2] for line in "".join(r.rendered for r in rows).split("\n") if line.startswith("<|") and line != "<|end|>"]
+    assert seen[-1] == "assistant" and all(ROLES.index(b) in NEXT[ROLES.index(a)] for a, b in zip(seen, seen[1:]))
+    assert seen[0] != "assistant"
+    merges = sum(r.rendered.startswith("\n") and not r.rendered.startswith("\n<|end|>") for r in rows)
+    return RELABEL * sum(START == g or ROLES[g] != r.role for g, r in zip(roles, rows)) + MERGE * merges + INSERT * (len(seen) - len(rows) + merges)
+
+
+@pytest.mark.parametrize("span", [2, 128])
+def test_repairs_cost_no_more_than_any_other(spark, monkeypatch, span):
+    """With a small span, conversations are spread over several levels of blocks."""
+    monkeypatch.setattr(chat_format, "SPAN", span)
+    cases = [r for n in (1, 2, 3) for r in product(range(4), repeat=n)]
+    rows = [(i, k, (*ROLES, "narrator")[role], "x") for i, roles in enumerate(cases) for k, role in enumerate(roles)]
+    found = transcripts(spark.createDataFrame(rows, TURNS))
+    assert len(found) == len(cases)
+    for i, roles in enumerate(cases):
+        assert cost_of(roles, found[i]) == cheapest(roles), roles
+
+
+def test_a_long_conversation_is_repaired_as_a_whole(spark, monkeypatch):
+    monkeypatch.setattr(chat_format, "SPAN", 4)
+    rows = [(None, k, "assistant" if k % 2 else "user", str(k)) for k in range(300)] + [(None, 300, "user", "300")]
+    found = transcripts(spark.createDataFrame(rows, TURNS).repartition(5))[None]
+    assert [r.turn for r in found] == list(range(301))
+    assert [r.turn for r in found if r.repaired] == [300]
 
 
 def test_transcripts(spark):
-    rows = [(1, 0, "user", "hi"), (1, 1, "Assistant", "hello"), (2, 0, "user", "a"), (2, 1, "user", "b"), (2, 2, "assistant", None), (None, None, None, "x")]
-    got = {r.conv_id: (r.n_repairs, r.rendered) for r in render_conversations(
-        spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()}
-    assert got[1] == (0, "<|user|>\nhi\n<|end|>\n<|assistant|>\nhello\n<|end|>\n")
-    assert got[2] == (1, "<|user|>\na\nb\n<|end|>\n<|assistant|>\n\n<|end|>\n")
-    assert got[None][1].count("x") == 1
-    assert render_conversations(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).collect() == []
+    rows = [(1, 0, "user", "hi"), (1, 1, "Assistant", "hello"), (2, 0, "user", "a"), (2, 1, "user", "b"), (2, 2, "assistant", None),
+            (None, None, None, "x"), (None, None, None, "x")]
+    found = transcripts(spark.createDataFrame(rows, TURNS))
+    text = {conv: "".join(r.rendered for r in rows) for conv, rows in found.items()}
+    assert text[1] == "<|user|>\nhi\n<|end|>\n<|assistant|>\nhello\n<|end|>\n"
+    assert text[2] == "<|user|>\na\nb\n<|end|>\n<|assistant|>\n\n<|end|>\n"
+    assert [r.repaired for r in found[2]] == [False, True, False]
+    assert text[None].count("x") == 2
+    assert render_conversations(spark.createDataFrame([], TURNS)).collect() == []
