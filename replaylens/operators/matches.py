@@ -44,6 +44,27 @@ def scan_replays(replay_files: DataFrame, extra: tuple[str, ...] = ()) -> DataFr
     )
 
 
+def duplicate_replays(replay_files: DataFrame) -> DataFrame:
+    """(demo_key, original_key, copies) of each replay to load.
+
+    Files with the same content hash are copies; the one listed first is the
+    original, ties going to the smaller key. A file without a hash has no copies.
+    """
+    files = scan_replays(replay_files, ("content_hash", "listed_at")).select("demo_key", "content_hash", "listed_at")
+    originals = files.where(F.col("content_hash").isNotNull()).groupBy("content_hash").agg(
+        F.min(F.struct("listed_at", "demo_key")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    return files.join(originals, "content_hash", "left").select(
+        "demo_key", F.coalesce("first.demo_key", "demo_key").alias("original_key"), F.coalesce("copies", F.lit(1)).cast("bigint").alias("copies"))
+
+
+DUPLICATE_REPLAYS_SQL = """
+SELECT demo_key,
+       CASE WHEN content_hash IS NULL THEN demo_key
+            ELSE first_value(demo_key) OVER (PARTITION BY content_hash ORDER BY listed_at, demo_key) END AS original_key,
+       CASE WHEN content_hash IS NULL THEN 1 ELSE count(*) OVER (PARTITION BY content_hash) END AS copies
+FROM replay_files WHERE path LIKE '%.dem'"""
+
+
 def first_n_replays(listed: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` listed files with the smallest paths, for a trial run.
 

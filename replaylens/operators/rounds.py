@@ -250,3 +250,10 @@ best AS (
 SELECT r.demo_key, r.seq, r.round_num, r.winner, b.name AS winner_team_name
 FROM raw_rounds r LEFT JOIN best b ON r.demo_key = b.demo_key AND r.seq = b.seq
 """
+ROUND_WINNER_ROSTER_ROUNDS_SQL = f"""WITH named AS ({ROUND_WINNER_ROSTER_SQL}), {ROUND_CTES}
+SELECT r.demo_key, r.round_num, r.start, r.freeze_end, r."end", r.official_end, r.winner, r.reason,
+       r.bomb_plant, n.winner_team_name, e.ct_equip_value, e.t_equip_value, s.bomb_site
+FROM raw_rounds r
+LEFT JOIN (SELECT DISTINCT demo_key, seq, winner_team_name FROM named) n ON n.demo_key = r.demo_key AND n.seq = r.seq
+LEFT JOIN equipment e ON r.demo_key = e.demo_key AND r.round_num = e.round_num
+LEFT JOIN sites s ON r.demo_key = s.demo_key AND r.round_num = s.round_num"""

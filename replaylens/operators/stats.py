@@ -568,10 +568,11 @@ def _analysis_ctes() -> str:
         once("raw_game_events", "demo_key, event_name, seq"),
         """enemy_kills AS (SELECT * FROM acc_kills
              WHERE attacker_side IS NOT NULL AND victim_side IS NOT NULL AND attacker_side <> victim_side)""",
-        """last_rounds AS (SELECT * EXCLUDE (rn) FROM (
+        """last_records AS (SELECT * EXCLUDE (rn) FROM (
              SELECT *, row_number() OVER (PARTITION BY demo_key, round_num ORDER BY seq DESC) AS rn
-             FROM raw_rounds WHERE round_num IS NOT NULL AND demo_key IN (SELECT demo_key FROM accepted))
+             FROM raw_rounds WHERE demo_key IN (SELECT demo_key FROM accepted))
            WHERE rn = 1)""",
+        "last_rounds AS (SELECT * FROM last_records WHERE round_num IS NOT NULL)",
         """round_wins AS (SELECT l.demo_key, l.round_num, l.winner,
              CASE WHEN l.round_num <= 12
                   THEN CASE WHEN l.winner = a.side1 THEN a.clan1 ELSE a.clan2 END
@@ -626,12 +627,12 @@ SIDE_WIN_RATES_SQL = _report("""
 SELECT i.map_name, count(*) AS rounds,
        count(*) FILTER (WHERE winner = 'ct') AS ct_wins, count(*) FILTER (WHERE winner = 't') AS t_wins,
        count(*) FILTER (WHERE winner = 'ct') / count(*) AS ct_share
-FROM last_rounds r JOIN replay_info i USING (demo_key) WHERE winner IN ('ct', 't') GROUP BY 1""")
+FROM last_records r JOIN replay_info i USING (demo_key) WHERE winner IN ('ct', 't') GROUP BY 1""")
 
 ROUND_DURATION_STATS_SQL = _report("""
 SELECT i.map_name, count(*) AS rounds, min("end" - freeze_end) AS min_ticks,
        max("end" - freeze_end) AS max_ticks, avg("end" - freeze_end) AS avg_ticks
-FROM last_rounds r JOIN replay_info i USING (demo_key)
+FROM last_records r JOIN replay_info i USING (demo_key)
 WHERE "end" IS NOT NULL AND freeze_end IS NOT NULL GROUP BY 1""")
 
 DAILY_MATCH_COUNTS_SQL = _report("""

@@ -176,18 +176,20 @@ class ReplayBatch:
     def anchors(self) -> DataFrame:
         return self._shared("anchors", lambda: R.winner_anchors(self.raw("raw_ticks")))
 
-    def last_rounds(self, rounds: DataFrame | None = None) -> DataFrame:
+    def last_rounds(self, numbered: bool = True) -> DataFrame:
         """One raw round row per (replay, round_num): the one with the largest seq.
 
         Restored rounds appear twice; the later record is the one that counts.
+        With ``numbered``, records without a round number are left out; else
+        those of one replay count as one round.
         """
         from pyspark.sql import Window
         from pyspark.sql import functions as F
 
-        rounds = self.accepted("raw_rounds") if rounds is None else rounds
+        rounds = self.accepted("raw_rounds", once=False)
         order = Window.partitionBy("demo_key", "round_num").orderBy(F.col("seq").desc())
         return (
-            rounds.where(F.col("round_num").isNotNull())
+            (rounds.where(F.col("round_num").isNotNull()) if numbered else rounds)
             .withColumn("_pos", F.row_number().over(order))
             .where(F.col("_pos") == 1)
             .drop("_pos")

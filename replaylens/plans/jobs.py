@@ -13,6 +13,7 @@ from replaylens.operators import cleaning as C
 from replaylens.operators import combat as K
 from replaylens.operators import grenades as G
 from replaylens.operators import matches as M
+from replaylens.operators import players as P
 from replaylens.operators import rounds as R
 from replaylens.operators import graph as GR
 from replaylens.operators import models as ML
@@ -34,6 +35,11 @@ def scan_replays(spark: SparkSession, folder: str) -> DataFrame:
     return _batch(spark, folder).listed
 
 
+def duplicate_replays(spark: SparkSession, folder: str) -> DataFrame:
+    """The first copy of each replay file, for files stored under several folders."""
+    return M.duplicate_replays(_batch(spark, folder).raw("replay_files"))
+
+
 def first_n_replays(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The first ``n`` replay files by path, for a small trial run."""
     return M.first_n_replays(_batch(spark, folder).listed, n)
@@ -115,6 +121,13 @@ def enriched_rounds(spark: SparkSession, folder: str) -> DataFrame:
     return R.enriched_rounds(b.raw("raw_rounds"), b.anchors, b.equipment, plants)
 
 
+def round_winner_roster_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored round table with winners named from the freeze-end roster, right through overtime side swaps."""
+    b = _batch(spark, folder)
+    plants = K.events_of(b.raw("raw_game_events"), "bomb_planted")
+    return R.enriched_rounds(b.raw("raw_rounds"), b.anchors, b.equipment, plants, method="roster", ticks=b.raw("raw_ticks"))
+
+
 # -- derived fact tables -------------------------------------------------------
 def game_state(spark: SparkSession, folder: str) -> DataFrame:
     """Players alive per side at every round start and after every death."""
@@ -200,13 +213,13 @@ def _grenades_once(b: ReplayBatch) -> DataFrame:
 def side_win_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Share of rounds won by each side on each map."""
     b = _batch(spark, folder)
-    return T.side_win_rates(b.last_rounds(), b.replay_info)
+    return T.side_win_rates(b.last_rounds(numbered=False), b.replay_info)
 
 
 def round_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
     """How long rounds last after freeze end on each map."""
     b = _batch(spark, folder)
-    return T.round_duration_stats(b.last_rounds(), b.replay_info)
+    return T.round_duration_stats(b.last_rounds(numbered=False), b.replay_info)
 
 
 def daily_match_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,6 +353,19 @@ def trade_kills(spark: SparkSession, folder: str) -> DataFrame:
     return T.trade_kills(_batch(spark, folder).accepted("raw_kills"))
 
 
+def player_kast(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of rounds with a kill, an assist, survival or a traded death, per player."""
+    b = _batch(spark, folder)
+    kills = b.accepted("raw_kills")
+    return P.player_kast(b.accepted("raw_ticks", once=False), kills, T.trade_kills(kills))
+
+
+def death_isolation(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the nearest living team-mate was at each death."""
+    b = _batch(spark, folder)
+    return P.death_isolation(b.accepted("raw_kills"), b.accepted("raw_ticks", once=False))
+
+
 def smoke_pop_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of explosive grenades bursting inside a live smoke, per map."""
     b = _batch(spark, folder)
