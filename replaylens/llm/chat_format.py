@@ -132,7 +132,7 @@ def _in_order(keys: DataFrame) -> DataFrame:
     return placed.join(starts, F.shiftright("id", 33) == F.col("part")).withColumn("at", F.expr("start + (id & 8589934591L)"))
 
 
-def render_conversations(turns: DataFrame) -> DataFrame:
+def render_conversations(turns: DataFrame, key: str | None = None) -> DataFrame:
     """(conv_id, at, turn, role, repaired, rendered) for each row of ``turns`` (conv_id, turn, role, text).
 
     ``rendered`` in the order of ``at`` makes up the transcript of a conversation.
@@ -142,12 +142,16 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     Turns with one number follow in the order of their roles, a null number comes
     first. A null text counts as empty; a null or unknown role takes whichever is
     cheapest. Rows without conv_id form one conversation. Other columns are left out.
+
+    ``key`` names a column that tells all rows apart and is the same at every read.
+    Without one, the turns are written once with a number for each.
     """
     names = F.array(*map(F.lit, ROLES))
     place = F.coalesce(F.array_position(names, F.lower(F.trim("role"))), F.lit(0))
     code = F.when(place == 0, START).otherwise(place - 1).cast("int")
-    given = materialize(turns.select("conv_id", "turn", code.alias("code"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "row", F.monotonically_increasing_id()), "turns")
+    row = F.col(key) if key else F.monotonically_increasing_id()
+    given = turns.select("conv_id", "turn", code.alias("code"), F.coalesce("text", F.lit("")).alias("text"), row.alias("row"))
+    given = given if key else materialize(given, "turns")
     placed = _in_order(given.select("conv_id", "turn", "code", F.xxhash64("text").alias("tie"), "row"))
     costs = F.array(*[F.array(*[F.lit(float(c)) for c in COST[:, role].ravel()]) for role in range(STATES)]).cast("array<array<float>>")
     states = _states(placed.select("conv_id", "at", F.element_at(costs, F.col("code") + 1).alias("costs")))
@@ -171,4 +175,5 @@ def render_conversations(turns: DataFrame) -> DataFrame:
 
 def chat_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each turn as rendered in its conversation with repaired roles."""
-    return render_conversations(spark.read.parquet(f"{folder}/conversations.parquet"))
+    turns = spark.read.parquet(f"{folder}/conversations.parquet")
+    return render_conversations(turns.withColumn("in_file", F.struct("_metadata.file_path", "_metadata.row_index")), key="in_file")

@@ -76,3 +76,11 @@ def test_transcripts(spark):
     assert [r.repaired for r in found[2]] == [False, True, False]
     assert text[None].count("x") == 2
     assert render_conversations(spark.createDataFrame([], TURNS)).collect() == []
+
+
+def test_rows_of_files_need_no_copy(spark, tmp_path):
+    rows = [(i % 7, i // 7, ROLES[i % 3], str(i)) for i in range(70)]
+    turns = spark.createDataFrame(rows, TURNS)
+    turns.repartition(3).write.parquet(f"{tmp_path}/conversations.parquet")
+    order = lambda df: sorted(map(tuple, df.collect()))
+    assert order(chat_format.chat_report(spark, str(tmp_path))) == order(render_conversations(turns))
