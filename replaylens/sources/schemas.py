@@ -58,6 +58,11 @@ ANY = "any"
 
 _TICK_FIELDS = {"seq": INTEGER, "tick": INTEGER, "round_num": INTEGER}
 
+def _kind(column: str) -> str:
+    """Type that a column which no job reads must still have: coordinates are numbers, names are text."""
+    return NUMERIC if column.endswith(("_X", "_Y", "_Z")) else TEXT if column.endswith("_name") else ANY
+
+
 REQUIRED: dict[str, dict[str, str]] = {
     "replay_files": {
         "demo_key": TEXT, "path": TEXT, "modified_at": TIMESTAMP,
@@ -77,12 +82,12 @@ REQUIRED: dict[str, dict[str, str]] = {
         "attacker_place": TEXT, "attacker_X": NUMERIC, "attacker_Y": NUMERIC, "attacker_Z": NUMERIC,
         "victim_name": TEXT, "victim_side": TEXT, "victim_place": TEXT,
         "victim_X": NUMERIC, "victim_Y": NUMERIC, "victim_Z": NUMERIC,
-        **{c: ANY for c in KILLS_DROP if c not in ("attacker_side", "victim_side")},
+        **{c: _kind(c) for c in KILLS_DROP if c not in ("attacker_side", "victim_side")},
     },
-    "raw_damages": {c: ANY for c in DAMAGES_DROP},
-    "raw_infernos": {c: ANY for c in INFERNOS_DROP},
+    "raw_damages": {c: _kind(c) for c in DAMAGES_DROP},
+    "raw_infernos": {c: _kind(c) for c in INFERNOS_DROP},
     "raw_smokes": {
-        **{c: ANY for c in SMOKES_DROP},
+        **{c: _kind(c) for c in SMOKES_DROP},
         "start_tick": INTEGER, "end_tick": INTEGER, "X": NUMERIC, "Y": NUMERIC, "Z": NUMERIC,
     },
     "raw_bomb": {},

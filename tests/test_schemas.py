@@ -36,3 +36,10 @@ def test_a_load_with_a_bad_schema_writes_nothing(spark):
         ST.run_batch(ReplayBatch(spark, folder, tables), store)
     local = store[len("file:"):] if store.startswith("file:") else store
     assert not os.path.exists(local)
+
+
+def test_unread_columns_have_usable_types(spark):
+    tables = ReplayBatch(spark, data_folder("sf0.001")).raw_tables()
+    tables["raw_kills"] = tables["raw_kills"].withColumn("assister_X", F.lit("here")).withColumn("assister_team_clan_name", F.lit(1))
+    assert {tuple(r) for r in validate_raw_schemas(spark, tables).collect()} == {
+        ("raw_kills", "assister_X", "type"), ("raw_kills", "assister_team_clan_name", "type")}
