@@ -9,7 +9,10 @@ that hash serves as their key. Consecutive windows of a text with one key form
 a segment. Only segments whose key occurs again are looked at further, each
 distinct one once. Segments of a key meet in one shard, where a compressed
 FM-index of the shard's word sequences finds by backward search which parts of
-each segment are repeated. The parts then return to all texts that hold the
+each segment are repeated. A phrase that many texts share with different words
+around it makes a key with more segments than one index takes; windows of such
+a key are counted by a hash of all their words, which spreads them over any
+number of tasks. The repeated parts then return to all texts that hold the
 segment.
 """
 
@@ -29,10 +32,10 @@ from replaylens.session import materialize
 
 WINDOW = 50
 GRAM = 8
-# Words of one index, and distinct segments of a key that one index takes at most.
+# Words of one index, and distinct segments of a key that one index takes at most; keys above either are counted.
 INDEX_WORDS, CROWD = 1 << 18, 4096
 
-_PRINT = 0x9FB21C651E98DF25
+_PRINT, _MARK = 0x9FB21C651E98DF25, 0xC2B2AE3D27D4EB4F
 
 
 def _smallest_of(values: np.ndarray, span: int) -> np.ndarray:
@@ -83,26 +86,48 @@ def _list_segments(window: int):
     return run
 
 
+def _wanted(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Words, pa.StructArray, np.ndarray, np.ndarray]]:
+    """(bytes, words, wanted segments, first word, word after the last) for each slice of texts."""
+    wanted = batch.column("wanted")
+    for first, last, data, offsets in text_slices(batch.column("text")):
+        words = Words(data, offsets)
+        part = wanted.slice(first, last - first)
+        row = np.repeat(np.arange(last - first), np.diff(part.offsets.to_numpy()))
+        fields = part.flatten()
+        start = words.first[row] + fields.field("start").to_numpy(zero_copy_only=False)
+        yield data, words, fields, start, start + fields.field("length").to_numpy(zero_copy_only=False)
+
+
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each wanted segment, cut from its text."""
     for batch in batches:
-        wanted = batch.column("wanted")
-        for first, last, data, offsets in text_slices(batch.column("text")):
-            words = Words(data, offsets)
-            part = wanted.slice(first, last - first)
-            row = np.repeat(np.arange(last - first), np.diff(part.offsets.to_numpy()))
-            fields = part.flatten()
-            start = words.first[row] + fields.field("start").to_numpy(zero_copy_only=False)
-            stop = start + fields.field("length").to_numpy(zero_copy_only=False)
+        for data, words, fields, start, stop in _wanted(batch):
             raw = data.tobytes()
             cut = [raw[a:b] for a, b in zip(words.starts[start].tolist(), words.ends[stop - 1].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [fields.field(c) for c in ("key", "print", "copies", "parts")] + [pa.array(cut, pa.binary())],
-                names=["key", "print", "copies", "parts", "words"])
+                [fields.field(c) for c in ("key", "print", "copies")] + [pa.array(cut, pa.binary())],
+                names=["key", "print", "copies", "words"])
+
+
+def _mark_windows(window: int):
+    """A hash of each window of each wanted segment, and the window's place in it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, words, fields, start, stop in _wanted(batch):
+                count = stop - start - window + 1
+                row = np.repeat(np.arange(len(count)), count)
+                begin = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                at = start[row] + begin
+                mark = run_hashes(words.hashes, at, at + window, _MARK)
+                yield pa.RecordBatch.from_arrays(
+                    [fields.field(c).take(pa.array(row)) for c in ("key", "print", "copies")]
+                    + [pa.array(begin.astype(np.int32)), pa.array(mark.view(np.int64))],
+                    names=["key", "print", "copies", "begin", "mark"])
+    return run
 
 
 def _search_shard(window: int):
-    """Rows arrive sorted by shard; whole shards share an index up to its size."""
+    """Rows arrive sorted by key; keys share an index up to its size."""
 
     def search(rows: pa.Table) -> pa.RecordBatch:
         raw = rows.column("words").combine_chunks()
@@ -114,16 +139,10 @@ def _search_shard(window: int):
             hashes.append(words.hashes)
             lengths.append(words.counts())
         hashes, lengths = np.concatenate(hashes), np.concatenate(lengths)
-        copies = rows.column("copies").to_numpy()
-        indexed = copies > 0
-        inside = np.repeat(indexed, lengths)
-        known = np.unique(hashes[inside])
-        at = np.searchsorted(known, hashes)
-        at[at == len(known)] = 0
-        codes = np.where(known[at] == hashes, at + 1, 0) if len(known) else np.zeros(len(hashes), np.int64)
-        index = FMIndex(codes[inside], lengths[indexed], copies[indexed])
-        # A segment that is itself in this index must stand there twice, one from elsewhere once.
-        query, begin, end = index.repeated_runs(codes, np.concatenate([[0], np.cumsum(lengths)]), np.where(indexed, 2, 1), window)
+        _, codes = np.unique(hashes, return_inverse=True)
+        codes = codes + 1
+        index = FMIndex(codes, lengths, rows.column("copies").to_numpy())
+        query, begin, end = index.repeated_runs(codes, np.concatenate([[0], np.cumsum(lengths)]), np.full(size, 2), window)
         at = pa.array(query)
         return pa.RecordBatch.from_arrays(
             [rows.column("key").take(at).combine_chunks(), rows.column("print").take(at).combine_chunks(),
@@ -132,16 +151,14 @@ def _search_shard(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            shard = np.stack([batch.column("key").to_numpy(), batch.column("part").to_numpy()])
-            new = np.flatnonzero((shard[:, 1:] != shard[:, :-1]).any(axis=0)) + 1
-            before = held[-1].slice(held[-1].num_rows - 1) if held else None
-            if before is not None and (before.column("key")[0] != batch.column("key")[0] or before.column("part")[0] != batch.column("part")[0]):
+            key = batch.column("key").to_numpy()
+            new = np.flatnonzero(key[1:] != key[:-1]) + 1
+            if held and held[-1].column("key")[-1] != batch.column("key")[0]:
                 new = np.concatenate([[0], new])
             lengths = np.cumsum(np.concatenate([[0], batch.column("length").to_numpy()]))
             at = 0
             for cut in new.tolist():
-                # Further parts of a crowded key get indexes of their own: they look for places elsewhere.
-                if size + lengths[cut] - lengths[at] >= INDEX_WORDS or shard[1, cut] > 0:
+                if size + lengths[cut] - lengths[at] >= INDEX_WORDS:
                     held.append(batch.slice(at, cut - at))
                     yield search(pa.Table.from_batches(held))
                     held, size, at = [], 0, cut
@@ -200,18 +217,24 @@ def passages_removed(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     held = materialize(segments.drop("weight").join(repeated, "key"), "repeated-segments")
 
     distinct = held.groupBy("key", "print").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "check", "start", "length")).alias("at"))
-    crowded = distinct.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / CROWD).cast("int").alias("parts")).where("parts > 1")
-    wanted = distinct.join(crowded, "key", "left").groupBy("at.id", "at.check").agg(F.collect_list(F.struct(
-        F.col("at.start").alias("start"), F.col("at.length").alias("length"), "key", "print", "copies",
-        F.coalesce("parts", F.lit(1)).alias("parts"))).alias("wanted"))
-    cut = texts.join(wanted, ["id", "check"]).select("text", "wanted").mapInArrow(
-        _cut_segments, "key long, print long, copies long, parts int, words binary")
-    # A crowded key has several indexes: a segment is stored in one of them and looked up in all.
-    shards = cut.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "key", "part", "print", "words", F.when(F.pmod("print", "parts") == F.col("part"), F.col("copies")).otherwise(0).alias("copies"),
-        (F.length("words") / 5).cast("int").alias("length"))
-    runs = shards.repartition("key", "part").sortWithinPartitions("key", "part").mapInArrow(
+    # At most one key for every CROWD segments or INDEX_WORDS words, so every executor can hold them.
+    crowded = F.broadcast(distinct.groupBy("key").agg(F.count(F.lit(1)).alias("segments"), F.sum("at.length").alias("words"))
+                          .where((F.col("segments") > CROWD) | (F.col("words") > INDEX_WORDS)).select("key"))
+
+    def with_texts(segments: DataFrame) -> DataFrame:
+        wanted = segments.groupBy("at.id", "at.check").agg(F.collect_list(F.struct(
+            F.col("at.start").alias("start"), F.col("at.length").alias("length"), "key", "print", "copies")).alias("wanted"))
+        return texts.join(wanted, ["id", "check"]).select("text", "wanted")
+
+    cut = with_texts(distinct.join(crowded, "key", "left_anti")).mapInArrow(
+        _cut_segments, "key long, print long, copies long, words binary")
+    indexed = cut.withColumn("length", (F.length("words") / 5).cast("int")).repartition("key").sortWithinPartitions("key").mapInArrow(
         _search_shard(window), "key long, print long, begin int, end int")
+    marks = with_texts(distinct.join(crowded, "key", "left_semi")).mapInArrow(
+        _mark_windows(window), "key long, print long, copies long, begin int, mark long")
+    again = marks.groupBy("key", "mark").agg(F.sum("copies").alias("places")).where("places > 1").select("key", "mark")
+    counted = marks.join(again, ["key", "mark"]).select("key", "print", "begin", (F.col("begin") + window).alias("end"))
+    runs = indexed.unionByName(counted)
 
     found = held.join(runs, ["key", "print"]).groupBy("id", "check").agg(F.collect_list(F.struct(
         (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))).alias("runs"))

@@ -59,6 +59,30 @@ def test_removal_matches_counting_every_window(spark, monkeypatch, window, crowd
     assert got == dict(enumerate(brute_force(texts, window)))
 
 
+def test_no_group_outgrows_an_index(spark, monkeypatch):
+    """Texts made up for the test share a phrase shorter than a window, with other words around it; some share more."""
+    search = RP._search_shard
+
+    def bounded(window):
+        def run(batches):
+            held = list(batches)
+            sizes = Counter(key for batch in held for key in batch.column("key").to_pylist())
+            assert max(sizes.values(), default=0) <= 50
+            return search(window)(iter(held))
+        return run
+
+    monkeypatch.setattr(RP, "CROWD", 50)
+    monkeypatch.setattr(RP, "_search_shard", bounded)
+    rng = random.Random(1)
+    phrase = [f"p{i}" for i in range(30)]
+    around = lambda: [f"w{rng.randrange(10**6)}" for _ in range(40)]
+    texts = [" ".join(around() + phrase + around()) for _ in range(300)]
+    texts += [" ".join(around() + texts[i].split()[30:80] + around()) for i in range(20)]
+    got = {r.row.doc_id: (r.n_words, r.n_removed, words_of(r.text))
+           for r in passages_removed(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 35).collect()}
+    assert got == dict(enumerate(brute_force(texts, 35)))
+
+
 def test_repeated_ids_nulls_and_clashing_columns(spark):
     passage = " ".join(f"p{i}" for i in range(12))
     rows = [(None, f"a {passage} b", 1), (None, "other", 2), (7, f"{passage}\nc", None), (7, "kept   as\tis ", 4), (8, None, 5)]
