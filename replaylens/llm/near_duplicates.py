@@ -229,9 +229,18 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document of each group of near copies, all columns unchanged."""
-    dropped = near_duplicates(docs, shingle, percent).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` with one row of each group of near copies, all columns unchanged.
+
+    Every row counts as a document of its own, whether its doc_id is null,
+    repeated or unique. The row with the smallest doc_id stays. Rows without
+    words are in no group and all stay.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle, percent)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("last"), F.col("doc.doc_id").alias("doc_id"), "row")
+    first = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", order.alias("order")), "row").groupBy(
+        "component_id").agg(F.min("order").alias("order")).select("order.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,7 +61,16 @@ def test_repeated_and_null_ids_and_extra_columns(spark):
     assert got == [(0, None, True), (1, 1, True), (1, 1, True), (2, 1, False), (3, 3, True)]
     kept = drop_near_duplicates(docs)
     assert kept.columns == ["doc_id", "text", "band"]
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 1, 3]
+    assert sorted(map(tuple, kept.collect())) == [(1, "a b c d e f", "x"), (3, None, "z")]
+
+
+def test_one_row_stays_of_copies_with_repeated_or_no_ids(spark):
+    """Rows made up for the test: a batch loaded twice, copies without ids, and one id with two texts."""
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(5, one), (4, one + " end"), (5, one), (4, one + " end"), (None, two), (None, two), (None, two + " end"), (9, three), (9, "other words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.text[:2]) for r in kept) == [(0, "b0"), (4, "a0"), (9, "c0"), (9, "ot")]
 
 
 def test_empty_table(spark):
