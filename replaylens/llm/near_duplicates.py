@@ -45,7 +45,7 @@ def _sets(data: np.ndarray, offsets: np.ndarray, shingle: int) -> tuple[np.ndarr
     words = Words(data, offsets, lower=True)
     grams, first, count = words.grams(shingle), words.first, words.counts()
     short = np.flatnonzero((count > 0) & (count < shingle))
-    grams[first[:-1][short]] = run_hashes(words.hashes, first[:-1][short], first[1:][short], 0x2545F4914F6CDD1D)
+    grams[first[:-1][short]] = run_hashes(words.hashes, first[:-1][short], first[1:][short], words.base)
     kept = np.where(count >= shingle, count - shingle + 1, np.minimum(count, 1))
     parts = [np.unique(grams[a: a + n]) for a, n in zip(first[:-1].tolist(), kept.tolist(), strict=True)]
     sizes = np.array([len(p) for p in parts], np.int64)

@@ -147,7 +147,7 @@ def label_model(votes: np.ndarray, prior: float, start: np.ndarray | None = None
     for step in range(rounds):
         on = (votes.T @ posterior + 0.5) / (posterior.sum() + 1)
         off = (votes.T @ (1 - posterior) + 0.05) / ((1 - posterior).sum() + 1)
-        if step % 10 == 9:
+        if step % 10 == 0:
             rest = votes - posterior[:, None] * on - (1 - posterior[:, None]) * off
             spread = np.sqrt((rest ** 2).mean(axis=0)) + 1e-9
             shared = np.abs(rest.T @ rest / len(votes) / spread[:, None] / spread[None])

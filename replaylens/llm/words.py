@@ -1,6 +1,6 @@
 """Words and word n-grams of many texts at once, as numpy arrays.
 
-Texts arrive as Arrow string arrays. A slice of a few megabytes is taken at a
+Texts arrive as Arrow string arrays. A slice of some hundred kilobytes is taken at a
 time, so the memory of a task depends on the slice size (or on the longest
 single text) and never on the partition. A word is a run of bytes other than
 ASCII white space; UTF-8 keeps every other character intact, so byte runs and
@@ -19,11 +19,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 
 _random = np.random.default_rng(20240229)
 _BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_BASE, _STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
+_BASE = 0x9E3779B97F4A7C15
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 
@@ -35,7 +35,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """base**i and base**-i modulo 2**64 for i below ``size``."""
     both = []
@@ -47,7 +47,7 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(base, 1 << max(21, int(size).bit_length()))
+    return _powers(base, 1 << max(18, int(size - 1).bit_length()))
 
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
@@ -110,4 +110,4 @@ class Words:
     def grams(self, n: int) -> np.ndarray:
         """Hash of the n words from each word on; the last n - 1 of the slice are meaningless."""
         at = np.arange(len(self.hashes))
-        return run_hashes(self.hashes, at, np.minimum(at + n, len(at)), _STEP)
+        return run_hashes(self.hashes, at, np.minimum(at + n, len(at)), _BASE)
