@@ -12,7 +12,6 @@ from itertools import count
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,13 +48,11 @@ def round_win_model(examples: DataFrame) -> DataFrame:
     else. Returns (demo_key, round_num, p_ct) for the test rounds.
     """
     examples = materialize(examples, "win-examples")
-    features = VectorAssembler(inputCols=["ct_k", "t_k", "ct_log", "t_log"], outputCol="features")
-    train = features.transform(examples.where(F.col("train")))
+    inputs = ["ct_k", "t_k", "ct_log", "t_log"]
+    train = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples.where(F.col("train")))
     model = LogisticRegression(maxIter=50, regParam=0.001, featuresCol="features", labelCol="label").fit(train)
-    test = features.transform(examples.where(~F.col("train")))
-    return model.transform(test).select(
-        "demo_key", "round_num", vector_to_array("probability")[1].alias("p_ct")
-    )
+    odds = sum((F.lit(float(w)) * F.col(c) for w, c in zip(model.coefficients, inputs, strict=True)), F.lit(model.intercept))
+    return examples.where(~F.col("train")).select("demo_key", "round_num", (1 / (1 + F.exp(-odds))).alias("p_ct"))
 
 
 def _sql_text(value: str) -> str:

@@ -3,6 +3,8 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from replaylens.operators.stats import ANALYSIS_CTES
 from replaylens.plans import jobs
@@ -117,6 +119,9 @@ def test_teammate_components_match_union_find(spark, scale):
 
 def test_round_win_model_quality(spark):
     folder = data_folder("sf0.1")
+    # Metrics observed earlier in a session must not get into the model's tasks.
+    seen = Observation()
+    assert spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).count() == seen.get["n"]
     pred = jobs.round_win_model(spark, folder).toPandas()
     labels = exact(folder, """SELECT l.demo_key, l.round_num, (l.winner = 'ct') AS y,
           CAST(substr(i.match_id, -4) AS INTEGER) AS pin
