@@ -1,24 +1,25 @@
 """Near-duplicate documents by b-bit MinHash, confirmed on full shingle sets.
 
-A document's set holds its distinct runs of ``SHINGLE`` words. 128 hash minima
+A document's set holds its distinct runs of ``SHINGLE`` words. Hash minima
 stand for the set. Rows of minima form bands; documents that agree in a band
-are candidates. Of each minimum only ``BITS`` low bits are kept and packed, and
-the share of equal bit groups, corrected for chance agreement, estimates the
-similarity of two candidates. What passes the estimate is confirmed on the
-full sets.
+are candidates. Of the first ``HASHES`` minima only ``BITS`` low bits are kept and
+packed, and the share of equal bit groups, corrected for chance agreement,
+estimates the similarity of two candidates. What passes the estimate is
+confirmed on the full sets.
 
 How the work is spread:
 
 * Documents with equal sets are one node, so copies cost one row each.
 * Candidates are gathered into groups by linking each bucket's documents to
   one of them, never in pairs.
-* A group is compared in blocks of ``BLOCK`` documents: every pair of blocks is
-  a task of its own with bounded memory, and reports only links that join
-  parts not yet joined.
+* A group is compared in blocks of ``BLOCK`` documents with sets of like size:
+  every pair of blocks whose sizes allow a link is a task of its own with bounded
+  memory, and reports only links that join parts not yet joined.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,12 +32,14 @@ from replaylens.operators.graph import connected_components
 from replaylens.session import materialize
 
 SHINGLE, PERCENT = 5, 80
-HASHES, ROWS, BITS = 128, 4, 2
+HASHES, BITS = 128, 2
+# A pair at a similarity of 0.8 shares no band once in 80,000 times; one at 0.3 shares one in a hundred times.
+BANDS, ROWS = 48, 7
 BLOCK = 128
 # Four standard errors of the estimate at a true similarity of 0.8.
 MARGIN = 0.18
 
-_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
+_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 _FEATURES = "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>"
 
 
@@ -60,7 +63,7 @@ def _features(shingle: int):
                 values, at = _sets(data, offsets, shingle)
                 sizes = np.diff(at)
                 full = np.flatnonzero(sizes)
-                minima = np.zeros((HASHES, last - first), np.uint64)
+                minima = np.zeros((len(_FACTORS), last - first), np.uint64)
                 digest = np.zeros((last - first, 2), np.uint64)
                 if len(full):
                     begins = at[:-1][full]
@@ -69,11 +72,11 @@ def _features(shingle: int):
                     digest[full, 0] = np.add.reduceat(mix(values), begins)
                     digest[full, 1] = np.add.reduceat(mix(values ^ np.uint64(0xA5A5A5A5A5A5A5A5)), begins)
                 mixed = mix(minima)
-                low = (mixed & np.uint64((1 << BITS) - 1)).astype(np.uint8).T
+                low = (mixed[:HASHES] & np.uint64((1 << BITS) - 1)).astype(np.uint8).T
                 bits = np.unpackbits(low[:, :, None], axis=2, bitorder="little")[:, :, :BITS].reshape(last - first, -1)
                 signature = np.packbits(bits, axis=1)
                 bands = np.stack([mix(np.bitwise_xor.reduce(mixed[r: r + ROWS] * _FACTORS[:ROWS, None], axis=0) + np.uint64(r))
-                                  for r in range(0, HASHES, ROWS)], axis=1)
+                                  for r in range(0, len(_FACTORS), ROWS)], axis=1)
                 n = bands.shape[1]
                 yield pa.RecordBatch.from_arrays([
                     ids.slice(first, last - first).cast(pa.int64()), pa.array(sizes),
@@ -172,8 +175,7 @@ def _with_sets(shingle: int):
                 packed = pa.array([values[a:b].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)], pa.binary())
                 part = batch.slice(first, last - first)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(c) for c in ("doc_id", "group", "block", "blocks", "signature")] + [packed],
-                    names=["doc_id", "group", "block", "blocks", "signature", "shingles"])
+                    [part.column(c) for c in ("doc_id", "meets", "signature")] + [packed], names=["doc_id", "meets", "signature", "shingles"])
     return run
 
 
@@ -184,6 +186,27 @@ def _candidate_groups(nodes: DataFrame) -> DataFrame:
     return connected_components(bands.join(shared, "band").where("doc_id != first").select("doc_id", "first"))
 
 
+def _blocks(groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, signature, meets): the comparisons that each document of a group takes part in, and on which side.
+
+    Sets of linked documents differ in size by ``percent`` at most, so with levels
+    that far apart a document can only be linked within its level and the two next
+    to it. Every two blocks of such levels meet once.
+    """
+    level = F.floor(F.log("n_shingles") / F.lit(1.001 * math.log(100 / min(percent, 99)))).cast("int")
+    members = groups.join(nodes.select(F.col("doc_id").alias("node"), "signature", level.alias("level")), "node")
+    counts = members.groupBy("component", "level").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    # A set of a billion shingles is on level 93, which bounds the map.
+    counts = counts.groupBy("component").agg(F.map_from_entries(F.collect_list(F.struct("level", "blocks"))).alias("blocks"))
+    placed = members.join(counts, "component").withColumn("own", F.expr(
+        "named_struct('level', level, 'block', cast(pmod(xxhash64(node), blocks[level]) as int))"))
+    others = ("flatten(transform(filter(array(level - 1, level, level + 1), l -> map_contains_key(blocks, l)), "
+              "l -> transform(sequence(0, blocks[l] - 1), b -> named_struct('level', l, 'block', b))))")
+    return placed.select(F.col("node").alias("doc_id"), "signature", F.expr(
+        f"transform({others}, o -> named_struct('task', to_json(named_struct('g', component, 'low', least(own, o), 'high', greatest(own, o))), "
+        "'side', if(own <= o, 0, 1)))").alias("meets"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -200,23 +223,12 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     usable = features.where("n_shingles > 0 and doc_id is not null")
     classes = materialize(usable.groupBy("digest").agg(F.min("doc_id").alias("node")), "classes")
     first = usable.join(classes.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"])
-    nodes = materialize(first.groupBy("doc_id").agg(F.min(F.struct("digest", "signature", "bands")).alias("n"))
-                        .select("doc_id", "n.signature", "n.bands"), "nodes")
-
-    groups = _candidate_groups(nodes)
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    member = groups.join(sizes, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("group"), blocks.alias("blocks"),
-        F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
-    member = member.join(nodes.select("doc_id", "signature"), "doc_id")
-    wanted = docs.join(member, "doc_id").mapInArrow(
-        _with_sets(shingle), "doc_id long, group long, block int, blocks int, signature binary, shingles binary")
-    # A document meets its own block once and every other block once.
-    meets = wanted.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.struct("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).alias("pair"),
-        "doc_id", F.when(F.col("block") <= F.col("other"), 0).otherwise(1).alias("side"), "signature", "shingles")
-    tasks = meets.withColumn("task", F.concat_ws("/", "pair.group", "pair.low", "pair.high")).drop("pair")
+    nodes = materialize(first.groupBy("doc_id").agg(F.min(F.struct("digest", "n_shingles", "signature", "bands")).alias("n"))
+                        .select("doc_id", "n.n_shingles", "n.signature", "n.bands"), "nodes")
+
+    wanted = docs.join(_blocks(_candidate_groups(nodes), nodes, percent), "doc_id").mapInArrow(
+        _with_sets(shingle), "doc_id long, meets array<struct<task: string, side: int>>, signature binary, shingles binary")
+    tasks = wanted.select("doc_id", F.explode("meets").alias("meet"), "signature", "shingles").select("doc_id", "meet.*", "signature", "shingles")
     confirmed = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_compare_blocks(percent), "a long, b long")
 
     found = connected_components(confirmed)
