@@ -14,8 +14,15 @@ from replaylens.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language the model recognises with confidence."""
-    return language_id.keep_known_languages(docs, language_id.fit_language_model(docs))
+    """Documents whose language the model recognises with confidence.
+
+    The model learns from the documents that state their language. If none does,
+    nothing could be kept, so that is an error; an empty table stays empty.
+    """
+    model = language_id.fit_language_model(docs)
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("no document with a text states its language, so there is nothing to learn languages from")
+    return language_id.keep_known_languages(docs, model)
 
 
 def one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

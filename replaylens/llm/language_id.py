@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             packed = []
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
                 bucket, count = np.unique(both[:, a:b], return_counts=True)
-                packed.append((bucket.astype(np.uint32).tobytes(), (count / max(1, count.sum())).astype(np.float32).tobytes()))
+                packed.append((bucket.astype(np.uint16).tobytes(), (count / max(1, count.sum())).astype(np.float32).tobytes()))
             part = batch.slice(first, last - first)
             yield pa.RecordBatch.from_arrays(
                 [part.column("lang"), part.column("aside"), pa.array([x for x, _ in packed], pa.binary()), pa.array([x for _, x in packed], pa.binary())],
@@ -142,10 +143,12 @@ def fit_language_model(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Lan
     rows = usable.join(F.broadcast(held), "lang").where(share * F.col("held") < per_language).select(
         "lang", (F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(5)) == 0).alias("aside"), F.explode(F.array(
             "text", F.expr("substr(text, 1 + cast(pmod(xxhash64(doc_id, 3), greatest(length(text) - 40, 1)) as int), 40)"))).alias("text"))
-    found = rows.mapInArrow(_examples, "lang string, aside boolean, buckets binary, shares binary").collect()
-    languages = tuple(sorted({r["lang"] for r in found}))
-    examples = sorted(((languages.index(r["lang"]), r["aside"], bytes(r["buckets"]), bytes(r["shares"])) for r in found))
-    examples = [(k, aside, np.frombuffer(b, np.uint32), np.frombuffer(s, np.float32)) for k, aside, b, s in examples if b]
+    # The sample stays in Arrow's buffers; the model only reads views of them.
+    found = rows.mapInArrow(_examples, "lang string, aside boolean, buckets binary, shares binary").toArrow()
+    languages = tuple(sorted(set(found["lang"].to_pylist())))
+    examples = [(languages.index(lang), aside, np.frombuffer(b, np.uint16), np.frombuffer(s, np.float32)) for lang, aside, b, s in zip(
+        found["lang"].to_pylist(), found["aside"].to_pylist(), *([x.as_buffer() for x in found[c]] for c in ("buckets", "shares")), strict=True) if b.size]
+    examples.sort(key=lambda e: (*e[:2], len(e[2]), crc32(e[2]), crc32(e[3])))  # the same order wherever the rows came from
     if not examples:
         return LanguageModel((), np.zeros((0, BUCKETS), np.float32), np.zeros(0))
     return train(examples, languages)
