@@ -208,18 +208,17 @@ def passages_removed(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     others = [c for c in docs.columns if c != "text"]
     keyed = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"), F.hash("text").alias("check"), "text",
+        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("id"), F.hash("text").alias("check"), "text",
         F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"))
     texts = keyed.select("id", "check", "text")
-    segments = materialize(texts.mapInArrow(
-        _list_segments(window), "id long, check int, start int, length int, key long, print long, weight int"), "segments")
+    # Listed twice, which costs less than to store the many segments that occur once.
+    segments = texts.mapInArrow(_list_segments(window), "id long, check int, start int, length int, key long, print long, weight int")
     repeated = segments.groupBy("key").agg(F.sum("weight").alias("places")).where("places > 1").select("key")
     held = materialize(segments.drop("weight").join(repeated, "key"), "repeated-segments")
 
     distinct = held.groupBy("key", "print").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "check", "start", "length")).alias("at"))
-    # At most one key for every CROWD segments or INDEX_WORDS words, so every executor can hold them.
-    crowded = F.broadcast(distinct.groupBy("key").agg(F.count(F.lit(1)).alias("segments"), F.sum("at.length").alias("words"))
-                          .where((F.col("segments") > CROWD) | (F.col("words") > INDEX_WORDS)).select("key"))
+    crowded = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("segments"), F.sum("at.length").alias("words")).where(
+        (F.col("segments") > CROWD) | (F.col("words") > INDEX_WORDS)).select("key")
 
     def with_texts(segments: DataFrame) -> DataFrame:
         wanted = segments.groupBy("at.id", "at.check").agg(F.collect_list(F.struct(
