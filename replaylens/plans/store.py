@@ -22,6 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from replaylens.operators import cleaning as C
 from replaylens.operators import combat as K
@@ -29,7 +30,9 @@ from replaylens.operators import grenades as G
 from replaylens.operators import matches as M
 from replaylens.operators import rounds as R
 from replaylens.plans.batch import ReplayBatch
-from replaylens.session import materialize
+from replaylens.session import materialize, scratch_folder
+from replaylens.sources.decode import (PLAYER_PROPERTIES, Decoder, decode_replays, decoded_files, decoded_schema, find_replays, split_relations,
+                                       stage_decoded)
 from replaylens.sources.schemas import require_valid
 
 MATCH_TABLES = (
@@ -227,6 +230,24 @@ def run_batch(batch: ReplayBatch, store: str, winner_method: str = "positions")
     return store_replays(batch, store, batch.accepted_ids, winner_method)
 
 
+def load_replay_folder(spark: SparkSession, folder: str, store: str, decoder: Decoder, relations: dict[str, StructType],
+                       properties: tuple[str, ...] = PLAYER_PROPERTIES, winner_method: str = "positions") -> DataFrame:
+    """Decode the replay files found in ``folder`` and store their tables; returns the stored matches.
+
+    ``relations`` gives the columns that ``decoder`` returns for each raw relation, and
+    ``properties`` the player properties it is asked for. A file that is empty, unreadable or
+    lacks a needed column is rejected as a decode error, and the rest load. Each
+    file is decoded once; the raw rows stay in the checkpoint folder.
+    """
+    files = materialize(find_replays(spark, folder), "replay-files")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # given, so that a few large files aren't decoded in one task
+    staged = scratch_folder(spark, "decoded")
+    stage_decoded(decode_replays(files.repartition(tasks, "demo_key"), decoder, relations, properties), staged)
+    decoded = spark.read.schema(decoded_schema(relations)).parquet(staged)
+    tables = split_relations(decoded, relations) | {"replay_files": files.join(decoded_files(decoded), "demo_key")}
+    return run_batch(ReplayBatch(spark, tables=tables), store, winner_method)
+
+
 def incremental_load(batch: ReplayBatch, store: str, winner_method: str = "positions") -> DataFrame:
     """Bring a store up to date with a listing of all replays so far; safe to rerun after a stop.
 
