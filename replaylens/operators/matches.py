@@ -8,10 +8,12 @@ map-side partial aggregation before anything else looks at it.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaylens.functions.columns import match_pin, utc_wall_clock
+from replaylens.session import materialize
 
 INT16_MIN, INT16_MAX = -32768, 32767
 
@@ -120,6 +122,29 @@ def discover_teams(summary: DataFrame) -> DataFrame:
     return replay_summary(summary).select("demo_key", "team1", "team2")
 
 
+# Unicode's white space, as characters of a regular expression.
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def plain_name(names: pd.Series) -> pd.Series:
+    """Names in Unicode form NFKC and lower case, with single spaces between words."""
+    return names.str.normalize("NFKC").str.lower().str.replace(f"[{_SPACES}]+", " ", regex=True).str.strip(" ")
+
+
+def clan_aliases(summary: DataFrame) -> DataFrame:
+    """(team, clan, matches, clan_matches) of each clan name in ``summary`` (demo_key, team_clan_name).
+
+    Names that differ only in case, spaces or Unicode form belong to one clan, which
+    goes by its most frequent name. Python sees each distinct name once.
+    """
+    team = F.col("team_clan_name")
+    held = summary.where(team.isNotNull() & (team != "")).groupBy("demo_key", team.alias("team")).agg(F.lit(1))
+    names = materialize(held.groupBy("team").agg(F.count(F.lit(1)).alias("matches")).withColumn("plain", F.pandas_udf(plain_name, "string")("team")), "clan-names")
+    clans = names.groupBy("plain").agg(F.min(F.struct(-F.col("matches"), "team"))["team"].alias("clan"))
+    together = held.join(names.select("team", "plain"), "team").select("plain", "demo_key").distinct().groupBy("plain").agg(F.count(F.lit(1)).alias("clan_matches"))
+    return names.join(clans, "plain").join(together, "plain").select("team", "clan", "matches", "clan_matches")
+
+
 def match_ids(listed: DataFrame, replay_files: DataFrame, teams: DataFrame, pin_digits: int = 4) -> DataFrame:
     """``{tournament}-{map}-{team1}-vs-{team2}-{pin}`` per listed replay.
 

@@ -16,6 +16,7 @@ from replaylens.operators import matches as M
 from replaylens.operators import players as P
 from replaylens.operators import rounds as R
 from replaylens.operators import graph as GR
+from replaylens.operators import influence as I
 from replaylens.operators import models as ML
 from replaylens.operators import sketches as A
 from replaylens.operators import stats as T
@@ -366,6 +367,34 @@ def death_isolation(spark: SparkSession, folder: str) -> DataFrame:
     return P.death_isolation(b.accepted("raw_kills"), b.accepted("raw_ticks", once=False))
 
 
+def player_duel_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Players scored by whom they kill: a strong victim counts for more."""
+    return I.player_duel_rank(_batch(spark, folder).accepted("raw_kills"))
+
+
+def flash_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Flashbangs per player, with the enemies and team-mates they caught blind."""
+    b = _batch(spark, folder)
+    return I.flash_effects(b.accepted("raw_game_events"), b.accepted("raw_player_state", once=False), b.accepted("raw_ticks", once=False))
+
+
+def player_win_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each player's kills and deaths changed their side's chance to win."""
+    b = _batch(spark, folder)
+    return I.player_win_impact(b.last_rounds(), b.accepted("raw_kills"))
+
+
+def lineup_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounds played and won by each line-up of players, whatever clan name it used."""
+    b = _batch(spark, folder)
+    return I.lineup_results(b.last_rounds(), b.accepted("raw_ticks", once=False))
+
+
+def clan_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """One common name for clan names that differ only in case, spacing or Unicode form."""
+    return M.clan_aliases(_batch(spark, folder).accepted("raw_ticks", once=False))
+
+
 def smoke_pop_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of explosive grenades bursting inside a live smoke, per map."""
     b = _batch(spark, folder)
