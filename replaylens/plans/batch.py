@@ -11,6 +11,7 @@ to the driver.
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,6 +111,12 @@ class ReplayBatch:
         tables["replay_files"] = replay_files
         return ReplayBatch(self.spark, self.folder, tables, self.pin_digits, self.materialize_shared)
 
+    def only(self, replays: DataFrame) -> "ReplayBatch":
+        """The same batch, with raw rows of these accepted replays (demo_key) alone."""
+        other = copy(self)
+        other.__dict__["accepted_keys"] = replays.select("demo_key")
+        return other
+
     # -- match identity -------------------------------------------------
     @cached_property
     def listed(self) -> DataFrame:

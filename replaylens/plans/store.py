@@ -12,17 +12,19 @@ new folders, so nothing that is stored gets rewritten:
 Readers keep the rows of loads that ``matches`` records. What an interrupted load
 left is therefore never seen, and a match is added, replaced or removed in
 one step. One writer at a time may load into a store. ``compact`` gathers what is
-current in a single load.
+current in a single load. A table has the columns of its newest load; ``add_columns``
+widens it by a load without rows.
 """
 
 from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from replaylens.operators import cleaning as C
 from replaylens.operators import combat as K
@@ -89,17 +91,27 @@ def build_tables(batch: ReplayBatch, winner_method: str = "positions") -> dict[s
     return tables
 
 
-def _holds_files(spark: SparkSession, path: str) -> bool:
-    """Whether any load has finished writing to a table folder."""
+def _newest_file(spark: SparkSession, path: str) -> str | None:
+    """A file of the newest load that has finished writing to a table folder."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/load=*/*.parquet")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return found is not None and len(found) > 0
+    files = [f.getPath() for f in found or ()]
+    return max(files, key=lambda f: int(f.getParent().getName().removeprefix("load="))).toString() if files else None
 
 
-def _all_loads(spark: SparkSession, store: str, name: str) -> DataFrame | None:
-    """All rows of a table with their ``load``, recorded or not; None before the first."""
+def _all_loads(spark: SparkSession, store: str, name: str, *extra: F.Column) -> DataFrame | None:
+    """All rows of a table with their ``load``, recorded or not; None before the first.
+
+    Rows of earlier loads are null in columns that were added later. ``extra`` columns may
+    use the metadata of the files.
+    """
     path = f"{store.rstrip('/')}/{name}"
-    return spark.read.parquet(path).withColumn("load", F.col("load").cast("bigint")) if _holds_files(spark, path) else None
+    newest = _newest_file(spark, path)
+    if newest is None:
+        return None
+    schema = spark.read.parquet(newest).schema
+    rows = spark.read.schema(schema.add("load", LongType())).parquet(path)
+    return rows.select("*", *extra)
 
 
 def _log(spark: SparkSession, store: str) -> DataFrame:
@@ -171,8 +183,8 @@ def write_table(df: DataFrame, store: str, name: str, load: int) -> None:
 
 
 def write_tables(tables: dict[str, DataFrame], store: str, records: DataFrame,
-                 removed: DataFrame | None = None, checks: DataFrame | None = None) -> None:
-    """Store ``tables`` as one load and record it.
+                 removed: DataFrame | None = None, checks: DataFrame | None = None, log_files: int | None = None) -> None:
+    """Store ``tables`` as one load and record it, in at most ``log_files`` files if given.
 
     ``records`` holds ``demo_key`` and the columns of ``matches`` for each match of the load.
     What earlier loads stored for each ``demo_key`` of ``removed`` stops counting in
@@ -191,7 +203,7 @@ def write_tables(tables: dict[str, DataFrame], store: str, records: DataFrame,
     ended = mark if removed is None else mark.unionByName(removed.select("demo_key").distinct())
     log = records.select("demo_key", *MATCH_COLUMNS).withColumn("removed", F.lit(False)).unionByName(
         ended.withColumn("removed", F.lit(True)), allowMissingColumns=True)
-    log.write.parquet(f"{store.rstrip('/')}/matches/load={load}")
+    (log.coalesce(log_files) if log_files else log).write.parquet(f"{store.rstrip('/')}/matches/load={load}")
 
 
 def match_records(status: DataFrame) -> DataFrame:
@@ -218,7 +230,7 @@ def _prepare(batch: ReplayBatch) -> ReplayBatch:
 def store_replays(batch: ReplayBatch, store: str, ids: DataFrame, winner_method: str = "positions",
                   removed: DataFrame | None = None, checks: DataFrame | None = None) -> DataFrame:
     """Build and store the tables of the replays in ``ids`` (demo_key, match_id); returns the stored matches."""
-    tables = with_match_id(per_replay_tables(batch, winner_method), ids)
+    tables = with_match_id(per_replay_tables(batch.only(ids), winner_method), ids)
     records = match_records(batch.status).join(ids, "demo_key", "left_semi")
     write_tables(tables, store, records, removed, replay_checks(batch.status) if checks is None else checks)
     return read_stored(batch.spark, store, "matches")
@@ -281,8 +293,90 @@ def reprocess_replays(batch: ReplayBatch, store: str, keys: list[str] | DataFram
     return store_replays(batch, store, fresh_ids, winner_method, removed)
 
 
-def compact(spark: SparkSession, store: str) -> None:
-    """Gather all current rows in one new load; folders of earlier loads can then be deleted by their owner."""
+def add_columns(spark: SparkSession, store: str, name: str, columns: dict[str, str]) -> None:
+    """Add ``columns`` (name to SQL type) to a stored table, so that later loads can bring them.
+
+    Stored rows are null in them and stay as they are. A column that is there with the
+    same type changes nothing; one with another type, or another spelling of its
+    name, is an error before anything is written.
+    """
+    stored = _all_loads(spark, store, name)
+    if stored is None:
+        raise ValueError(f"no load has stored {name} in {store}")
+    held = {f.name.lower(): (f.name, f.dataType.simpleString()) for f in stored.drop("load").schema}
+    wanted = [f for c, kind in columns.items() for f in spark.createDataFrame([], f"`{c}` {kind}").schema]
+    conflicts = [(f.name, f.dataType.simpleString()) for f in wanted if held.get(f.name.lower(), (f.name, f.dataType.simpleString())) != (f.name, f.dataType.simpleString())]
+    if conflicts:
+        raise SchemaMismatchError(f"{name}: the new columns {conflicts} are stored as {[held[c.lower()] for c, _ in conflicts]}")
+    new = [f for f in wanted if f.name.lower() not in held]
+    if new:
+        order = [c for c in stored.columns if c not in ("load", "match_id")]
+        wider = stored.where("false").select(*[F.col(f"`{c}`") for c in order], *[F.lit(None).cast(f.dataType).alias(f.name) for f in new], "match_id")
+        wider.coalesce(1).write.parquet(f"{store.rstrip('/')}/{name}/load={next_load(spark, store)}")
+
+
+def _rows_of_loads(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """Rows of completed loads that no later load replaced, whether ``matches`` still has their match or not."""
+    if name == "matches":
+        return read_stored(spark, store, name)
+    rows, log, checks = (_all_loads(spark, store, x) for x in (name, "matches", "checks"))
+    if rows is None:
+        return spark.createDataFrame([], "match_id string")
+    gone = log.where("removed").groupBy("demo_key").agg(F.max("load").alias("gone"))
+    keyed = log if checks is None else log.select("demo_key", "match_id", "load").unionByName(checks.select("demo_key", "match_id", "load"))
+    replaced = keyed.join(gone, "demo_key").where("load < gone").select("match_id", "load")
+    return rows.join(log.select("load").distinct(), "load", "left_semi").join(replaced, ["match_id", "load"], "left_anti").drop("load")
+
+
+def verify(batch: ReplayBatch, store: str, winner_method: str = "positions") -> DataFrame:
+    """(match_id, table_name, missing, extra) where the store differs from what the raw tables give now.
+
+    Whole rows are compared, nulls being equal and order ignored: each distinct row
+    counts up in the fresh tables and down in the store. Columns that only one side has are
+    null on the other. The store is only read.
+    """
+    batch = _prepare(batch)
+    found = []
+    for name, fresh in build_tables(batch, winner_method).items():
+        stored = _rows_of_loads(batch.spark, store, name)
+        both = fresh.withColumn("_n", F.lit(1)).unionByName(stored.withColumn("_n", F.lit(-1)), allowMissingColumns=True)
+        rows = both.groupBy(*[F.col(f"`{c}`") for c in both.columns if c != "_n"]).agg(F.sum("_n").alias("_n")).where("_n != 0")
+        found.append(rows.groupBy("match_id").agg(F.sum(F.greatest("_n", F.lit(0))).alias("missing"), F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("extra")).select(
+            "match_id", F.lit(name).alias("table_name"), "missing", "extra"))
+    return reduce(DataFrame.unionByName, found)
+
+
+# Size that files of a compacted table are meant to have; each is at least half as large.
+FILE_BYTES = 128 << 20
+
+
+def _current_files(spark: SparkSession, store: str, name: str) -> tuple[int, int, int, int]:
+    """Current rows of a table, the files that hold them, the size of those files, and the part of it that is current."""
+    places = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size")]
+    rows = _all_loads(spark, store, name, *places)
+    if rows is None:
+        return 0, 0, 0, 0
+    key = "demo_key" if name == "matches" else "match_id"
+    current = stored_records(spark, store).select(key, "load", F.lit(True).alias("_current")).distinct()
+    kept = F.col("_current") & (~F.col("removed") if name == "matches" else F.lit(True))
+    files = rows.join(current, [key, "load"], "left").groupBy("_file", "_size").agg(F.count(F.lit(1)).alias("all"), F.count_if(kept).alias("rows")).where("rows > 0")
+    return tuple(files.agg(*[F.coalesce(x, F.lit(0)).cast("bigint") for x in (
+        F.sum("rows"), F.count(F.lit(1)), F.sum("_size"), F.sum(F.col("_size") * F.col("rows") / F.col("all")))]).first())
+
+
+def compact(spark: SparkSession, store: str) -> DataFrame:
+    """Gather the current rows of all tables in few large files, as one new load.
+
+    Readers see the earlier loads until the new one is recorded, so a stop at any point changes
+    nothing. Folders of earlier loads can then be deleted by their owner. Returns
+    (table_name, rows, files_before, files_after, bytes_after) for each table.
+    """
+    before = {name: _current_files(spark, store, name) for name in ALL_TABLES}
+    parts = {name: max(1, min(files, round(size / FILE_BYTES))) for name, (_, files, _, size) in before.items()}
     records = stored_records(spark, store)
-    tables = {name: read_stored(spark, store, name) for name in MATCH_TABLES}
-    write_tables(tables, store, records, removed=records, checks=stored_checks(spark, store))
+    stored = [name for name in MATCH_TABLES if _all_loads(spark, store, name) is not None]
+    tables = {name: read_stored(spark, store, name).repartitionByRange(parts[name], "match_id") for name in stored}
+    write_tables(tables, store, records, removed=records, checks=stored_checks(spark, store).coalesce(parts["matches"]), log_files=parts["matches"])
+    after = {name: _current_files(spark, store, name) for name in ALL_TABLES}
+    return spark.createDataFrame([(name, after[name][0], before[name][1], after[name][1], after[name][2]) for name in ALL_TABLES],
+                                 "table_name string, rows long, files_before long, files_after long, bytes_after long")
