@@ -8,15 +8,19 @@ store, partitioned by key, so no key's history sits in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from replaylens.functions.columns import opposing
+from replaylens.session import materialize
 
 # Files whose modification time lies more than this before the latest one
 # seen so far arrive too late to be counted.
-LATE_AFTER = "2 days"
+LATE_AFTER = timedelta(days=2)
 WINDOW = "1 day"
 
 
@@ -40,20 +44,29 @@ def player_leaderboard(kills: DataFrame) -> DataFrame:
     )
 
 
-def on_time_files(listing: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
-    """Listed replay files, dropping those too late for the event-time watermark.
+@dataclass(frozen=True)
+class Seen:
+    """What earlier micro-batches held, in microseconds: the last listing time, the latest modification time, and the latest of files listed before that last time."""
+
+    listed: int
+    latest: int
+    before: int | None
+
+
+def with_latest_before(files: DataFrame, seen: Seen | None) -> DataFrame:
+    """``files`` with ``listed``, ``modified`` and ``earlier``, the latest modification time among files listed strictly earlier.
 
-    The watermark is the latest modification time seen in earlier
-    micro-batches minus ``late_after``; a file at or before it is dropped by
-    the deduplication state, which keys on the file and its event time so
-    old state is evicted as the watermark passes.
+    The running maximum is taken within each day of listing and over the days before,
+    so no task holds more than the listing times of one day, or one row for each day.
     """
-    files = listing.where(F.substring_index(F.col("path"), "/", -1).endswith(".dem")).select(
-        "demo_key",
-        F.substring_index(F.col("demo_key"), "/", 1).alias("tournament_id"),
-        F.col("modified_at"),
-    )
-    return files.withWatermark("modified_at", late_after).dropDuplicates(["demo_key", "modified_at"])
+    files = files.withColumns({"listed": F.unix_micros("listed_at"), "modified": F.unix_micros("modified_at")})
+    times = files.groupBy("listed").agg(F.max("modified").alias("top")).withColumn("day", F.floor(F.col("listed") / (24 * 3600 * 10 ** 6)))
+    upto = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    days = times.groupBy("day").agg(F.max("top").alias("day_top")).select(
+        "day", F.max("day_top").over(upto(Window.partitionBy(F.lit(0)).orderBy("day"))).alias("days_before"))
+    carried = F.lit(None).cast("bigint") if seen is None else F.when(F.col("listed") > seen.listed, F.lit(seen.latest)).otherwise(F.lit(seen.before).cast("bigint"))
+    earlier = F.greatest(F.max("top").over(upto(Window.partitionBy("day").orderBy("listed"))), "days_before", carried)
+    return files.join(times.join(days, "day").select("listed", earlier.alias("earlier")), "listed")
 
 
 def daily_counts(files: DataFrame, window: str = WINDOW) -> DataFrame:
@@ -86,24 +99,36 @@ def write_snapshots(stream: DataFrame, path: str, checkpoint: str) -> StreamingQ
         .foreachBatch(save).start()
 
 
-def write_batch_counts(stream: DataFrame, path: str, checkpoint: str, window: str = WINDOW) -> StreamingQuery:
-    """Write each micro-batch's per-window file counts under its epoch.
+def count_arrivals(listing: DataFrame, path: str, checkpoint: str, late_after: timedelta = LATE_AFTER, window: str = WINDOW) -> StreamingQuery:
+    """Count listed replay files per tournament and day, without those that arrive too late.
+
+    ``listing`` delivers files in the order of ``listed_at``. A file is late if its modification time lies
+    more than ``late_after`` before the latest one of any file listed earlier, in this micro-batch or
+    another, so the result does not depend on how the stream is cut.
 
-    The stream carries on-time files only. A batch replayed after a restart
-    rewrites its own epoch folder (dynamic partition overwrite), so it is
-    never counted twice; ``read_batch_counts`` adds the epochs up.
+    Each micro-batch writes its counts and what it has seen under its epoch. One that
+    runs again after a stop starts from the epochs before it and rewrites its own.
     """
     def save(batch: DataFrame, epoch: int) -> None:
-        counts = daily_counts(batch, window).withColumn("epoch", F.lit(epoch).cast("bigint"))
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("epoch").parquet(path)
-
-    return stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint) \
-        .foreachBatch(save).start()
+        spark, seen = batch.sparkSession, None
+        if epoch:
+            last = spark.read.schema("listed long, latest long, before long, epoch long").parquet(f"{path}/seen").where(
+                (F.col("epoch") < epoch) & F.col("listed").isNotNull()).orderBy(F.desc("epoch")).first()
+            seen = last and Seen(last["listed"], last["latest"], last["before"])
+        files = batch.where(F.substring_index("path", "/", -1).endswith(".dem")).select(
+            "listed_at", "modified_at", F.substring_index("demo_key", "/", 1).alias("tournament_id"))
+        files = materialize(with_latest_before(files, seen), "arrivals")
+        on_time = F.col("earlier").isNull() | (F.col("modified") >= F.col("earlier") - late_after // timedelta(microseconds=1))
+        now = files.agg(F.max("listed").alias("listed"), F.greatest(F.max("modified"), F.lit(seen and seen.latest).cast("bigint")).alias("latest"),
+                        F.max_by("earlier", "listed").alias("before"))
+        for name, df in (("counts", daily_counts(files.where(on_time), window)), ("seen", now)):
+            df.write.mode("overwrite").parquet(f"{path}/{name}/epoch={epoch}")
+
+    return listing.writeStream.option("checkpointLocation", checkpoint).foreachBatch(save).start()
 
 
 def read_batch_counts(spark, path: str) -> DataFrame:
     """Files per (tournament, window start) over all epochs written so far."""
-    return spark.read.parquet(path).groupBy("tournament_id", "window_start").agg(
+    return spark.read.parquet(f"{path}/counts").groupBy("tournament_id", "window_start").agg(
         F.sum("files").cast("bigint").alias("files")
     )
