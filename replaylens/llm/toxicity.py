@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from replaylens.llm.words import Words, mix, run_hashes, text_slices
 from replaylens.session import materialize
 
-# Labelled documents learned from at most, in hash order of their id, and marks kept at most.
-SAMPLE, CANDIDATES = 12_000, 60_000
+# Labelled documents learned from at most, in hash order of their id.
+SAMPLE = 12_000
 LEXICONS = 16
 LEVELS = 4
 PREDICT_ABOVE = 0.7
@@ -196,16 +196,16 @@ def _insults() -> dict[str, np.ndarray]:
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic 0 or 1) of at most ``sample`` documents.
 
-    Null labels and labels without a document are left out. Without any label
+    Null labels and labels without a document are left out. Equal texts count once, as toxic if one of them is. Without any label
     the fixed insult lists alone decide.
     """
     chosen = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     patterns = F.array(*[F.coalesce(F.col("text"), F.lit("")).rlike(p).cast("int") for p in PATTERNS])
     known = materialize(
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("toxic").cast("int").alias("toxic"), "text", patterns.alias("patterns"))
-        .dropDuplicates(["text"]), "toxicity-sample")
+        .groupBy("text").agg(F.max(F.struct("toxic", "patterns")).alias("row")).select("row.toxic", "text", "row.patterns"), "toxicity-sample")
     common = known.where("toxic = 1").select("text").mapInArrow(_toxic_marks, "mark long, n long").groupBy("mark").agg(
-        F.sum("n").alias("n")).where("n >= 3").orderBy(F.desc("n"), "mark").limit(CANDIDATES).collect()
+        F.sum("n").alias("n")).where("n >= 3").collect()  # their number is bounded by the sample
     fixed = _insults()
     table = MarkTable(np.concatenate([np.array([r["mark"] for r in common], np.int64).view(np.uint64), *fixed.values()]))
     totals = dict(known.groupBy("toxic").count().collect())
@@ -232,7 +232,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     if not totals:
         return ToxicityModel(table, np.full(size, 3.0), -2.0)
     votes[:, LEXICONS + len(languages):] = [r["patterns"] for r in found]
-    weight, bias = train_linear(rows, columns, size, label_model(votes, rate, np.array([r["toxic"] for r in found])))
+    weight, bias = train_linear(rows, columns, size, label_model(votes, rate))
     return ToxicityModel(table, weight, bias)
 
 
