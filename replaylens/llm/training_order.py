@@ -2,14 +2,15 @@
 
 A keyed Feistel permutation gives the sequence with index i its slot in the
 training order; values outside the range walk on until they fall inside. Range
-partitions of slots are then written in order. Each record has the same number
-of bytes, so a reader resumes at any slot by its shard and offset.
+partitions of slots are then written in order, one file for each shard. Each record has
+the same number of bytes, so a reader resumes at any slot by its shard and offset.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,65 @@ def in_training_order(docs: DataFrame, ranks: str, length: int = LENGTH, shard:
                          "doc_id", "part", "tokens").repartitionByRange("slot").sortWithinPartitions("slot")
 
 
+def _filesystem(path: str):
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path.removeprefix("file:"))
+
+
+def _shard_name(shard: int) -> str:
+    return f"shard-{shard:08d}.bin"
+
+
+def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
+    """Write the sequences of ``in_training_order`` as one file of records per shard; returns (shard, first_slot, records).
+
+    ``folder`` has to be shared by all executors. A shard's file appears under its name when it
+    is complete. A task that runs again writes the same bytes, so a lost executor leaves
+    no gap and no half file. All shards but the last are equally long.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, inner = _filesystem(folder.rstrip("/"))
+        filesystem.create_dir(inner, recursive=True)
+        shard, out, written = None, None, 0
+
+        def close() -> pa.RecordBatch:
+            out.close()
+            filesystem.move(part, f"{inner}/{_shard_name(shard)}")
+            return pa.RecordBatch.from_pydict({"shard": [shard], "first_slot": [first], "records": [written]})
+
+        for batch in batches:
+            for now, slot, tokens in zip(*(batch.column(c) for c in ("shard", "slot", "tokens")), strict=True):
+                if now.as_py() != shard:
+                    if out:
+                        yield close()
+                    shard, first, written = now.as_py(), slot.as_py(), 0
+                    part = f"{inner}/.{_shard_name(shard)}.{os.urandom(8).hex()}"
+                    out = filesystem.open_output_stream(part)
+                out.write(tokens.as_buffer())
+                written += 1
+        if out:
+            yield close()
+
+    # Equal shard numbers share a partition, so one task writes a shard from end to end.
+    whole = ordered.select("shard", "slot", "tokens").repartitionByRange("shard").sortWithinPartitions("slot")
+    return materialize(whole.mapInArrow(write, "shard long, first_slot long, records long"), "shards")
+
+
+def read_shards(folder: str, slot: int = 0, length: int = LENGTH, shard: int = SHARD) -> Iterator[np.ndarray]:
+    """Token ids of each sequence from ``slot`` on, in training order; ``length`` and ``shard`` as the shards were written."""
+    from pyarrow import fs
+
+    filesystem, inner = _filesystem(folder.rstrip("/"))
+    number, skip = divmod(slot, shard)
+    while filesystem.get_file_info(path := f"{inner}/{_shard_name(number)}").type == fs.FileType.File:
+        with filesystem.open_input_file(path) as file:
+            file.seek(skip * 2 * length)
+            while record := file.read(2 * length):
+                yield np.frombuffer(record, np.uint16)
+        number, skip = number + 1, 0
+
+
 def training_order_report(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as sequences in training order."""
     return in_training_order(spark.read.parquet(f"{folder}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS))

@@ -19,6 +19,8 @@ from replaylens.llm.words import mix, text_slices
 
 BUCKETS = 1 << 16
 SIZES = (3, 4, 5)
+# Labelled URLs learned from at most.
+SAMPLE = 20_000
 # Log odds of a URL that says nothing either way: most sites are ordinary.
 ORDINARY = -1.0
 
@@ -96,18 +98,33 @@ class UrlModel:
         return 1 / (1 + np.exp(-(total + self.bias)))
 
 
+def _train(hosts: pa.Array, paths: pa.Array, labels: np.ndarray, steps: int) -> UrlModel:
+    row, bucket = (np.concatenate(x) for x in zip(_grams(hosts, 0), _grams(paths, 1), strict=True))
+    scale = 1 / np.sqrt(np.maximum(np.bincount(row, minlength=len(labels)), 1))[row]
+    weight, bias = np.zeros(BUCKETS), ORDINARY
+    rate = 0.5 * min(1.0, 100 / max(1, len(labels)))  # errors are summed, so more URLs take shorter steps
+    for _ in range(steps):
+        error = 1 / (1 + np.exp(-(np.bincount(row, weight[bucket] * scale, len(labels)) + bias))) - labels
+        weight -= np.bincount(bucket, error[row] * scale, BUCKETS) * rate + 0.001 * weight
+    return UrlModel(weight, bias)
+
+
 def fit_url_model(blocked: str = BLOCKED_URLS, allowed: str = ALLOWED_URLS, steps: int = 300) -> UrlModel:
     """Logistic regression on a few labelled ``host/path`` entries separated by white space."""
     urls = blocked.split() + allowed.split()
     labels = np.array([1.0] * len(blocked.split()) + [0.0] * len(allowed.split()))
     hosts, paths = zip(*((u.split("/", 1)[0], "/" + u.partition("/")[2]) for u in urls), strict=True)
-    row, bucket = (np.concatenate(x) for x in zip(_grams(pa.array(hosts), 0), _grams(pa.array(paths), 1), strict=True))
-    scale = 1 / np.sqrt(np.bincount(row))[row]
-    weight, bias = np.zeros(BUCKETS), ORDINARY
-    for _ in range(steps):
-        error = 1 / (1 + np.exp(-(np.bincount(row, weight[bucket] * scale) + bias))) - labels
-        weight -= np.bincount(bucket, error[row] * scale, BUCKETS) * 0.5 + 0.001 * weight
-    return UrlModel(weight, bias)
+    return _train(pa.array(hosts), pa.array(paths), labels, steps)
+
+
+def fit_labelled_urls(labels: DataFrame, sample: int = SAMPLE, steps: int = 300) -> UrlModel:
+    """Logistic regression on a table of (url, blocked 0 or 1), of which at most ``sample`` URLs in hash order take part.
+
+    URLs without a host and null labels are left out. Equal URLs count once, as blocked if one of them is.
+    """
+    known = labels.where("blocked in (0, 1)").select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "blocked").where("host != ''")
+    rows = known.groupBy("host", "path").agg(F.max("blocked").alias("blocked")).orderBy(F.xxhash64("host", "path"), "host", "path").limit(sample).collect()
+    return _train(pa.array([r["host"] for r in rows], pa.string()), pa.array([r["path"] for r in rows], pa.string()), np.array([float(r["blocked"]) for r in rows]), steps)
 
 
 def judge_urls(pages: DataFrame, url: str = "url", rules: tuple = RULES, model: UrlModel | None = None) -> DataFrame:

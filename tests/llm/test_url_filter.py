@@ -1,6 +1,8 @@
 """URL parts and rules against plain Python, and the model on hosts it never saw."""
 
-from replaylens.llm.url_filter import RULES, judge_urls
+from pyspark.sql import functions as F
+
+from replaylens.llm.url_filter import RULES, fit_labelled_urls, judge_urls
 
 # Made up for the test; the second entry says what should come out.
 URLS = {
@@ -34,3 +36,17 @@ def test_hosts_paths_rules_and_verdicts(spark):
 
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "url string")).collect() == []
+
+
+def test_learns_from_a_table_and_finds_urls_set_aside(spark):
+    """A table of URLs made up for the test, with hosts that no training row has."""
+    bad, good = ["casino", "pills", "jackpot", "xxx"], ["library", "museum", "garden", "school"]
+    rows = [(f"https://{w}{i}.example/{w}/{i}", int(w in bad)) for w in bad + good for i in range(60)]
+    odd = [(None, 1), ("no host", 1), (rows[0][0], 0), ("https://x.example/" + "a" * 100_000, 0), ("https://y.example/", None)]
+    table = spark.createDataFrame(rows + odd, "url string, blocked int")
+    aside = F.crc32("url") % 3 == 0
+    model = fit_labelled_urls(table.where(~aside | F.col("url").isNull()))
+    found = judge_urls(table.where(aside & F.col("blocked").isNotNull()), rules=(), model=model).select("row.blocked", "verdict").collect()
+    right = sum((r.verdict == "block") == (r.blocked == 1) for r in found)
+    assert len(found) > 100 and right >= 0.97 * len(found)
+    assert not fit_labelled_urls(table.where("false")).weight.any()
