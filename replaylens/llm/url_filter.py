@@ -104,7 +104,7 @@ def _train(hosts: pa.Array, paths: pa.Array, labels: np.ndarray, steps: int) ->
     weight, bias = np.zeros(BUCKETS), ORDINARY
     rate = 0.5 * min(1.0, 100 / max(1, len(labels)))  # errors are summed, so more URLs take shorter steps
     for _ in range(steps):
-        error = 1 / (1 + np.exp(-(np.bincount(row, weight[bucket] * scale, len(labels)) + bias))) - labels
+        error = 1 / (1 + np.exp(-np.clip(np.bincount(row, weight[bucket] * scale, len(labels)) + bias, -30, 30))) - labels
         weight -= np.bincount(bucket, error[row] * scale, BUCKETS) * rate + 0.001 * weight
     return UrlModel(weight, bias)
 
