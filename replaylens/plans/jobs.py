@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from replaylens.operators import cleaning as C
 from replaylens.operators import combat as K
+from replaylens.operators import consistency as CO
+from replaylens.operators import executes as E
 from replaylens.operators import grenades as G
 from replaylens.operators import matches as M
 from replaylens.operators import players as P
+from replaylens.operators import plus_minus as PM
 from replaylens.operators import rounds as R
 from replaylens.operators import graph as GR
 from replaylens.operators import influence as I
@@ -517,3 +520,23 @@ def economy_buy_types(spark: SparkSession, folder: str) -> DataFrame:
 def weapon_engagement_distance(spark: SparkSession, folder: str) -> DataFrame:
     """How far apart killer and victim stand, per weapon."""
     return T.weapon_engagement_distance(_batch(spark, folder).accepted("raw_kills"))
+
+
+def replay_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Replays whose decoded tables contradict one another, with the kind and number of faults."""
+    b = _batch(spark, folder)
+    return CO.replay_consistency(b.listed, *[b.raw(f"raw_{name}") for name in ("rounds", "ticks", "kills", "damages", "bomb", "game_events")])
+
+
+def site_executes(spark: SparkSession, folder: str) -> DataFrame:
+    """Grenades that terrorists use before a plant, and how often they then win."""
+    b = _batch(spark, folder)
+    sites = R.plant_sites(b.raw("raw_rounds"), _plants(b))
+    return E.site_executes(b.last_rounds(), sites, b.replay_info, b.accepted("raw_ticks", once=False), b.accepted("raw_smokes"),
+                           b.accepted("raw_infernos"), b.accepted("raw_game_events"))
+
+
+def player_plus_minus(spark: SparkSession, folder: str) -> DataFrame:
+    """What each player's presence adds to their side's chance to win a round."""
+    b = _batch(spark, folder)
+    return PM.player_plus_minus(b.last_rounds(), b.accepted("raw_ticks", once=False))
