@@ -91,7 +91,7 @@ def build_tables(batch: ReplayBatch, winner_method: str = "positions") -> dict[s
     return tables
 
 
-def _newest_file(spark: SparkSession, path: str) -> str | None:
+def newest_file(spark: SparkSession, path: str) -> str | None:
     """A file of the newest load that has finished writing to a table folder."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/load=*/*.parquet")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
@@ -106,7 +106,7 @@ def _all_loads(spark: SparkSession, store: str, name: str, *extra: F.Column) ->
     use the metadata of the files.
     """
     path = f"{store.rstrip('/')}/{name}"
-    newest = _newest_file(spark, path)
+    newest = newest_file(spark, path)
     if newest is None:
         return None
     schema = spark.read.parquet(newest).schema
@@ -139,6 +139,14 @@ def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
         *[F.col(f"`{c}`") for c in rows.columns if c != "load"])
 
 
+def rows_of_recorded_loads(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """All rows of a table that is kept beside the matches, from every load that was completed."""
+    rows = _all_loads(spark, store, name)
+    if rows is None:
+        raise ValueError(f"no load has stored {name} in {store}")
+    return rows.join(_log(spark, store).select("load").distinct(), "load", "left_semi").drop("load")
+
+
 def stored_checks(spark: SparkSession, store: str) -> DataFrame:
     """(demo_key, match_id, reasons) of every replay checked so far, by its latest check."""
     checks = _all_loads(spark, store, "checks")
