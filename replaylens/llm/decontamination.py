@@ -6,8 +6,9 @@ query, so documents are scanned once and never shuffled. Where a document's
 window has a hash of the set, its words are compared with the item's own.
 
 Only built-in DataFrame functions run on the data. The set grows with the test
-items, so its size is checked: above ``MAX_SHIPPED`` windows the documents'
-window hashes are joined with it instead.
+items, so its size is checked: above ``MAX_SHIPPED`` windows a table of bits of
+bounded size travels instead. Windows of documents whose bit is set, few of which
+are no test window, are then joined with the hashes.
 """
 
 from __future__ import annotations
@@ -17,6 +18,11 @@ from pyspark.sql import functions as F
 
 WINDOW = 10
 MAX_SHIPPED = 200_000
+# Longest table of bits, in words of 64: 8 MB.
+MAX_BIT_WORDS = 1 << 20
+
+# The bit of a window's hash within its word of the table.
+_BIT = "shiftleft(1L, cast(shiftrightunsigned(print, 58) as int))"
 
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # What separates words: every ASCII character but digits and letters.
@@ -47,11 +53,22 @@ def _hits_with_set(words: DataFrame, prints: dict[int, list[int]]) -> DataFrame:
     return words.select("key", F.expr(f"inline(concat({', '.join(found)}))"))
 
 
-def _hits_with_join(words: DataFrame, grams: DataFrame, sizes: list[int]) -> DataFrame:
-    """The same windows by a join on their hashes, for a set too large to ship."""
+def _bit_table(grams: DataFrame, windows: int) -> tuple[F.Column, int]:
+    """An array with a bit set for the hash of each test window, and its length: 32 bits or more a window, up to ``MAX_BIT_WORDS``."""
+    length = min(1 << (windows // 2).bit_length(), MAX_BIT_WORDS)
+    held = grams.select(F.expr(f"print & {length - 1}").alias("slot"), F.expr(_BIT).alias("bits"))
+    full = grams.sparkSession.range(length).select(F.col("id").alias("slot"), F.lit(0).cast("long").alias("bits")).unionByName(held)
+    words = full.groupBy("slot").agg(F.bit_or("bits").alias("bits"))
+    return words.agg(F.array_sort(F.collect_list(F.struct("slot", "bits")))["bits"].alias("table")).scalar(), length
+
+
+def _hits_with_join(words: DataFrame, grams: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """The same windows by a join on their hashes, for a set too large to ship; the table of bits keeps most others out of it."""
+    table, length = _bit_table(grams, sum(counts.values()))
     every = [f"transform(if(size(words) >= {size}, sequence(1, size(words) - {size - 1}), array()), "
-             f"i -> named_struct('at', i, 'size', {size}, 'print', xxhash64(slice(words, i, {size}))))" for size in sizes]
-    found = words.select("key", F.expr(f"inline(concat({', '.join(every)}))")).join(
+             f"i -> named_struct('at', i, 'size', {size}, 'print', xxhash64(slice(words, i, {size}))))" for size in sorted(counts)]
+    marked = F.get(table, F.expr(f"cast(print & {length - 1} as int)")).bitwiseAND(F.expr(_BIT)) != 0
+    found = words.select("key", F.expr(f"inline(concat({', '.join(every)}))")).where(marked).join(
         grams.select("size", "print").distinct(), ["size", "print"]).groupBy("key").agg(F.collect_list(F.struct("at", "size")).alias("found"))
     return words.join(found, "key").select("key", F.expr("inline(transform(found, f -> named_struct("
                                                          "'at', f.at, 'size', f.size, 'gram', slice(words, f.at, f.size))))"))
@@ -74,7 +91,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
             prints.setdefault(r["size"], []).append(r["print"])
         hits, grams = _hits_with_set(words, prints), F.broadcast(grams)
     else:
-        hits = _hits_with_join(words, grams, sorted(counts))
+        hits = _hits_with_join(words, grams, counts)
     return hits.join(grams.select("gram", "items"), "gram").groupBy("key").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.expr("sequence(at, at + size - 1)"))))).alias("hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
