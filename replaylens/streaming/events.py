@@ -46,7 +46,7 @@ def player_leaderboard(kills: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Seen:
-    """What earlier micro-batches held, in microseconds: the last listing time, the latest modification time, and the latest of files listed before that last time."""
+    """What all earlier micro-batches held, in microseconds: the last listing time, the latest modification time, and the latest of files listed before that last time."""
 
     listed: int
     latest: int
@@ -106,21 +106,22 @@ def count_arrivals(listing: DataFrame, path: str, checkpoint: str, late_after: t
     more than ``late_after`` before the latest one of any file listed earlier, in this micro-batch or
     another, so the result does not depend on how the stream is cut.
 
-    Each micro-batch writes its counts and what it has seen under its epoch. One that
-    runs again after a stop starts from the epochs before it and rewrites its own.
+    Each micro-batch writes its counts and what the stream has seen so far under its epoch, so the
+    next one reads that alone. One that runs again after a stop starts from the epoch before it
+    and rewrites its own.
     """
     def save(batch: DataFrame, epoch: int) -> None:
         spark, seen = batch.sparkSession, None
         if epoch:
-            last = spark.read.schema("listed long, latest long, before long, epoch long").parquet(f"{path}/seen").where(
-                (F.col("epoch") < epoch) & F.col("listed").isNotNull()).orderBy(F.desc("epoch")).first()
-            seen = last and Seen(last["listed"], last["latest"], last["before"])
+            last = spark.read.schema("listed long, latest long, before long").parquet(f"{path}/seen/epoch={epoch - 1}").first()
+            seen = None if last["listed"] is None else Seen(last["listed"], last["latest"], last["before"])
         files = batch.where(F.substring_index("path", "/", -1).endswith(".dem")).select(
             "listed_at", "modified_at", F.substring_index("demo_key", "/", 1).alias("tournament_id"))
         files = materialize(with_latest_before(files, seen), "arrivals")
         on_time = F.col("earlier").isNull() | (F.col("modified") >= F.col("earlier") - late_after // timedelta(microseconds=1))
-        now = files.agg(F.max("listed").alias("listed"), F.greatest(F.max("modified"), F.lit(seen and seen.latest).cast("bigint")).alias("latest"),
-                        F.max_by("earlier", "listed").alias("before"))
+        listed, latest, before = (F.lit(seen and getattr(seen, x)).cast("bigint") for x in ("listed", "latest", "before"))
+        now = files.agg(F.coalesce(F.max("listed"), listed).alias("listed"), F.greatest(F.max("modified"), latest).alias("latest"),
+                        F.coalesce(F.max_by("earlier", "listed"), before).alias("before"))
         for name, df in (("counts", daily_counts(files.where(on_time), window)), ("seen", now)):
             df.write.mode("overwrite").parquet(f"{path}/{name}/epoch={epoch}")
 
