@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from replaylens.operators import combat as K
 from replaylens.operators import matches as M
 from replaylens.operators import rounds as R
 from tests.test_plans import plan_of
@@ -29,3 +30,11 @@ def test_roster_winners_group_only_ticks_near_a_freeze_end(spark):
     out = R.round_winner_roster(rounds, ticks)
     assert "getbit" in plan_of(out)
     assert out.groupBy("winner_team_name").count().collect() == [("Clan 1", 200)]
+
+
+def test_state_rows_are_not_sorted_to_find_shots(spark):
+    state = spark.range(100).selectExpr("'cup/a.dem' AS demo_key", "id AS seq", "id div 10 AS tick", "'x' AS name", "0D AS accuracy_penalty", "0D AS flash_duration", "false AS is_airborne")
+    events = spark.range(4).selectExpr("'cup/a.dem' AS demo_key", "'weapon_fire' AS event_name", "id div 2 AS tick")
+    out = K.player_state_at_shots(state, events)
+    assert "ShuffledHashJoin" in plan_of(out) and "Sort " not in plan_of(out)
+    assert out.count() == 20
