@@ -38,3 +38,21 @@ def test_state_rows_are_not_sorted_to_find_shots(spark):
     out = K.player_state_at_shots(state, events)
     assert "ShuffledHashJoin" in plan_of(out) and "Sort " not in plan_of(out)
     assert out.count() == 20
+
+
+def test_equipment_sums_only_ticks_near_a_freeze_end(spark):
+    ticks, rounds = ticks_and_rounds(spark)
+    out = M.freeze_equipment(ticks, rounds)
+    assert "getbit" in plan_of(out)
+    assert out.select("ct_equip_value", "t_equip_value").distinct().collect() == [(100, 100)]
+    assert out.count() == 200
+
+
+def test_only_the_first_ticks_of_a_replay_are_sorted(spark):
+    ticks, _ = ticks_and_rounds(spark)
+    long = ticks.withColumn("demo_key", F.lit("cup/a.dem")).withColumn("seq", F.monotonically_increasing_id())
+    kept = R.opening_rows(long.unionByName(ticks.where("demo_key = 'cup/007.dem' and seq < 9")), 8)
+    assert kept.where("demo_key = 'cup/a.dem'").count() < 100
+    assert kept.where("demo_key = 'cup/007.dem'").count() == 3
+    first = [r.seq for r in long.orderBy("seq").limit(8).collect()]
+    assert kept.where(F.col("demo_key") == "cup/a.dem").where(F.col("seq").isin(first)).count() == 8
