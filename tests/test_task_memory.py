@@ -56,3 +56,13 @@ def test_only_the_first_ticks_of_a_replay_are_sorted(spark):
     assert kept.where("demo_key = 'cup/007.dem'").count() == 3
     first = [r.seq for r in long.orderBy("seq").limit(8).collect()]
     assert kept.where(F.col("demo_key") == "cup/a.dem").where(F.col("seq").isin(first)).count() == 8
+
+
+def test_stored_rounds_with_roster_winners_group_only_ticks_near_a_freeze_end(spark):
+    ticks, rounds = ticks_and_rounds(spark)
+    rounds = rounds.withColumn("bomb_plant", F.lit(None).cast("bigint"))
+    plants = spark.createDataFrame([], "demo_key string, tick long, user_side string, user_place string")
+    equipment = spark.createDataFrame([], "demo_key string, round_num long, ct_equip_value long, t_equip_value long")
+    out = R.enriched_rounds(rounds, None, equipment, plants, method="roster", ticks=ticks)
+    assert "getbit" in plan_of(out)
+    assert out.groupBy("winner_team_name").count().collect() == [("Clan 1", 200)]
