@@ -66,3 +66,10 @@ def test_stored_rounds_with_roster_winners_group_only_ticks_near_a_freeze_end(sp
     out = R.enriched_rounds(rounds, None, equipment, plants, method="roster", ticks=ticks)
     assert "getbit" in plan_of(out)
     assert out.groupBy("winner_team_name").count().collect() == [("Clan 1", 200)]
+
+
+def test_clans_of_a_match_come_from_its_first_ticks_alone(spark):
+    ticks, _ = ticks_and_rounds(spark)
+    out = R.winner_anchors(ticks)
+    assert "_last" in plan_of(out)
+    assert out.groupBy("side1", "clan1", "clan2").count().collect() == [("ct", "Clan 0", "Clan 1", 200)]
