@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from replaylens.operators import combat as K
 from replaylens.operators import matches as M
 from replaylens.operators import rounds as R
+from replaylens.plans.batch import ReplayBatch
 from tests.test_plans import plan_of
 
 
@@ -73,3 +74,30 @@ def test_clans_of_a_match_come_from_its_first_ticks_alone(spark):
     out = R.winner_anchors(ticks)
     assert "_last" in plan_of(out)
     assert out.groupBy("side1", "clan1", "clan2").count().collect() == [("ct", "Clan 0", "Clan 1", 200)]
+
+
+def test_ticks_are_read_twice_for_all_checks_of_a_batch(spark):
+    ticks, rounds = ticks_and_rounds(spark)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        reads.add(1)
+        yield from batches
+
+    files = rounds.select("demo_key", F.concat(F.lit("/"), "demo_key").alias("path"), F.lit(1).cast("bigint").alias("length"), F.lit(0).cast("timestamp").alias("modified_at"),
+                          F.lit("mill").alias("map_name"), F.lit(None).cast("string").alias("decoder_error"))
+    batch = ReplayBatch(spark, tables={"raw_ticks": ticks.coalesce(1).mapInArrow(counted, ticks.schema), "raw_rounds": rounds, "replay_files": files}).checkpoint_shared()
+    assert reads.value == 2
+    assert batch.status.where("not (decode_error or teams_lt_2 or equip_overflow or ticks_lt_8 or side_missing)").count() == 200
+    assert batch.equipment.exceptAll(M.freeze_equipment(ticks, rounds)).isEmpty() and batch.equipment.count() == 200
+    assert batch.anchors.exceptAll(R.winner_anchors(ticks)).isEmpty() and batch.anchors.count() == 200
+
+
+def test_states_of_players_who_did_not_fire_are_not_shuffled(spark):
+    state = spark.range(1000).selectExpr("'cup/a.dem' AS demo_key", "id AS seq", "id div 10 AS tick", "concat('p', id % 10) AS name", "0.5D AS accuracy_penalty", "0D AS flash_duration", "false AS is_airborne")
+    events = spark.range(40).selectExpr(
+        "'cup/a.dem' AS demo_key", "id AS seq", "'weapon_fire' AS event_name", "id AS tick", "1L AS total_rounds_played", "'p3' AS user_name", "'ct' AS user_side", "'t' AS user_team_name",
+        "'x' AS attacker_name", "'CT' AS attacker_team_name", "'rifle' AS weapon", "0L AS dmg_health")
+    out = K.shots(events, state)
+    assert "getbit" in plan_of(out)
+    assert out.where("accuracy_penalty = 0.5").count() == out.count() == 40
