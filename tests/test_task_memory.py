@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from replaylens.operators import combat as K
 from replaylens.operators import matches as M
 from replaylens.operators import rounds as R
+from replaylens.plans import jobs
 from replaylens.plans.batch import ReplayBatch
 from tests.test_plans import plan_of
 
@@ -101,3 +102,17 @@ def test_states_of_players_who_did_not_fire_are_not_shuffled(spark):
     out = K.shots(events, state)
     assert "getbit" in plan_of(out)
     assert out.where("accuracy_penalty = 0.5").count() == out.count() == 40
+
+
+def test_rounds_with_roster_winners_do_not_look_for_first_ticks(spark, tmp_path, monkeypatch):
+    def unneeded(ticks):
+        raise AssertionError("the roster names the winners")
+
+    monkeypatch.setattr(R, "winner_anchors", unneeded)
+    ticks, rounds = ticks_and_rounds(spark)
+    events = spark.createDataFrame([], "demo_key string, seq long, event_name string, tick long, user_side string, user_place string")
+    tables = {"raw_ticks": ticks, "raw_rounds": rounds.withColumn("bomb_plant", F.lit(None).cast("bigint")), "raw_game_events": events, "replay_files": rounds.select("demo_key")}
+    for name, df in tables.items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    out = jobs.round_winner_roster_rounds(spark, str(tmp_path))
+    assert out.groupBy("winner_team_name", "ct_equip_value").count().collect() == [("Clan 1", 100, 200)]
