@@ -24,8 +24,9 @@ from replaylens.llm.words import _BYTE, run_hashes, text_slices
 
 MODEL = "piece_bpe_32k.model"
 _MARK = "▁"
-# Bytes encoded at a time: the more, the fewer words are met again in the next slice.
-SLICE = 1 << 22
+# Bytes encoded at a time: the more, the fewer words are met again in the next slice. A task takes about a hundred times
+# as much memory, which its Python worker keeps for later tasks.
+SLICE = 1 << 19
 
 
 class DoubleArrayTrie:

@@ -2,12 +2,13 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from replaylens.llm.unigram import DoubleArrayTrie, UnigramModel, decode, encode, load_model
+from replaylens.llm.unigram import SLICE, DoubleArrayTrie, UnigramModel, decode, encode, load_model
 from replaylens.llm.words import text_slices
 
 ODD = [None, "", " ", "  two  spaces ", "a", "\n", "line\nbreak \n\n end", "▁mark▁ inside", "é😀漢字 \x00\t", "x" * 3000, "Hello world. " * 50, "ÿ\u0301 \u2028"]
@@ -58,6 +59,19 @@ def test_trie_finds_exactly_its_keys():
         assert (int(trie.value[node[0]]) if node[0] >= 0 else -1) == keys.get(key, -1)
 
 
+def test_memory_does_not_grow_with_the_number_of_texts():
+    """Random words, made up for the test: 6 MB of text."""
+    model, rng = UnigramModel.of(small_model()), random.Random(2)
+    texts = pa.array([" ".join("".join(rng.choices("abcé", k=7)) for _ in range(100)) for _ in range(7000)])
+    tracemalloc.start()
+    try:
+        for _, _, data, offsets in text_slices(texts, SLICE):
+            model.encode(data, offsets)
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_round_trip_of_documents_and_odd_texts(spark):
     model = load_model()
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet")).select("text")
