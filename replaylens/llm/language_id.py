@@ -13,9 +13,9 @@ prediction is right, and texts with a score below ``REJECT`` are rejected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -52,19 +52,29 @@ def _subwords(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return (three * np.uint32(2654435761)) >> shift, (four * np.uint32(2246822519)) >> shift
 
 
+def _packed(buckets: np.ndarray, counts: np.ndarray) -> bytes:
+    """Rising buckets and their counts, in some two bytes for both: gaps and counts are mostly small, so they deflate well."""
+    return compress(counts.astype(np.uint32).tobytes() + np.diff(buckets, prepend=0).astype(np.uint16).tobytes(), 1)
+
+
+def _unpacked(example: bytes | pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets and the share that each has in its text."""
+    data = decompress(example)
+    counts = np.frombuffer(data, np.uint32, len(data) // 6)
+    buckets = np.cumsum(np.frombuffer(data, np.uint16, offset=counts.nbytes), dtype=np.uint16)
+    return buckets, (counts / max(1, counts.sum())).astype(np.float32)
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct subwords of each training text with their share, packed."""
+    """Distinct subwords of each training text with their counts, packed."""
     for batch in batches:
         for first, last, data, offsets in text_slices(batch.column("text")):
             both = np.stack(_subwords(data, offsets))
             packed = []
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-                bucket, count = np.unique(both[:, a:b], return_counts=True)
-                packed.append((bucket.astype(np.uint16).tobytes(), (count / max(1, count.sum())).astype(np.float32).tobytes()))
+                packed.append(_packed(*np.unique(both[:, a:b].astype(np.int64), return_counts=True)))
             part = batch.slice(first, last - first)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("lang"), part.column("aside"), pa.array([x for x, _ in packed], pa.binary()), pa.array([x for _, x in packed], pa.binary())],
-                names=["lang", "aside", "buckets", "shares"])
+            yield pa.RecordBatch.from_arrays([part.column("lang"), part.column("aside"), pa.array(packed, pa.binary())], names=["lang", "aside", "subwords"])
 
 
 @dataclass(frozen=True)
@@ -93,13 +103,16 @@ class LanguageModel:
         return out
 
 
-def _mean_rows(table: np.ndarray, buckets: list, shares: list) -> np.ndarray:
+def _mean_rows(table: np.ndarray, buckets: Sequence[np.ndarray], shares: Sequence[np.ndarray]) -> np.ndarray:
     ends = np.cumsum([len(b) for b in buckets])
     return np.add.reduceat(table[np.concatenate(buckets)] * np.concatenate(shares)[:, None], np.concatenate([[0], ends[:-1]]), axis=0)
 
 
-def train(examples: list[tuple[int, bool, np.ndarray, np.ndarray]], languages: tuple[str, ...], seed: int = 11) -> LanguageModel:
-    """Gradient descent over (class, aside, buckets, shares); rows set aside calibrate the scores."""
+def train(examples: list[tuple[int, bool, bytes | pa.Buffer]], languages: tuple[str, ...], seed: int = 11) -> LanguageModel:
+    """Gradient descent over (class, aside, packed subwords); rows set aside calibrate the scores.
+
+    Subwords are unpacked for each step anew, so that memory holds little more than the packed sample.
+    """
     rng = np.random.default_rng(seed)
     inner = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     outer, bias = rng.normal(0, 0.1, (DIMENSIONS, len(languages))), np.zeros(len(languages))
@@ -109,7 +122,7 @@ def train(examples: list[tuple[int, bool, np.ndarray, np.ndarray]], languages: t
     for step in range(steps):
         rate = 1.0 - step / steps
         chosen = [learn[i] for i in rng.integers(0, len(learn), batch)]
-        buckets, shares = [e[2] for e in chosen], [e[3] for e in chosen]
+        buckets, shares = zip(*(_unpacked(e[2]) for e in chosen), strict=True)
         hidden = _mean_rows(inner, buckets, shares)
         logits = hidden @ outer + bias
         p = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -123,7 +136,7 @@ def train(examples: list[tuple[int, bool, np.ndarray, np.ndarray]], languages: t
         np.subtract.at(inner, np.concatenate(buckets), 20 * rate * np.repeat(back, lengths, axis=0) * np.concatenate(shares)[:, None])
     model = LanguageModel(languages, np.ascontiguousarray((inner @ outer).T.astype(np.float32)), bias)
     aside = [e for e in examples if e[1]] or examples
-    logits = np.concatenate([_mean_rows(model.table.T, [e[2]], [e[3]]) for e in aside])
+    logits = np.concatenate([_mean_rows(model.table.T, *([x] for x in _unpacked(e[2]))) for e in aside])
     right = (np.arange(len(aside)), np.array([e[0] for e in aside]))
     loss = {t: -np.log(LanguageModel(languages, model.table, bias, t).probabilities(logits)[right] + 1e-9).mean()
             for t in np.geomspace(0.05, 5, 40).tolist()}
@@ -143,12 +156,17 @@ def fit_language_model(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Lan
     rows = usable.join(F.broadcast(held), "lang").where(share * F.col("held") < per_language).select(
         "lang", (F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(5)) == 0).alias("aside"), F.explode(F.array(
             "text", F.expr("substr(text, 1 + cast(pmod(xxhash64(doc_id, 3), greatest(length(text) - 40, 1)) as int), 40)"))).alias("text"))
-    # The sample stays in Arrow's buffers; the model only reads views of them.
-    found = rows.mapInArrow(_examples, "lang string, aside boolean, buckets binary, shares binary").toArrow()
+    # The sample stays packed in Arrow's buffers; the model only reads views of them.
+    found = rows.mapInArrow(_examples, "lang string, aside boolean, subwords binary").toArrow()
     languages = tuple(sorted(set(found["lang"].to_pylist())))
-    examples = [(languages.index(lang), aside, np.frombuffer(b, np.uint16), np.frombuffer(s, np.float32)) for lang, aside, b, s in zip(
-        found["lang"].to_pylist(), found["aside"].to_pylist(), *([x.as_buffer() for x in found[c]] for c in ("buckets", "shares")), strict=True) if b.size]
-    examples.sort(key=lambda e: (*e[:2], len(e[2]), crc32(e[2]), crc32(e[3])))  # the same order wherever the rows came from
+
+    def place(example: tuple) -> tuple:
+        """The same order wherever the rows came from."""
+        buckets, shares = _unpacked(example[2])
+        return *example[:2], len(buckets), crc32(buckets), crc32(shares)
+
+    examples = sorted(((languages.index(lang), aside, x.as_buffer()) for lang, aside, x in zip(
+        found["lang"].to_pylist(), found["aside"].to_pylist(), found["subwords"], strict=True)), key=place)
     if not examples:
         return LanguageModel((), np.zeros((0, BUCKETS), np.float32), np.zeros(0))
     return train(examples, languages)

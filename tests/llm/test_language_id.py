@@ -2,8 +2,10 @@
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from replaylens.llm import language_id
 from replaylens.llm.language_id import fit_language_model, keep_known_languages, language, language_report
 
 
@@ -35,3 +37,20 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, None, "en"), (2, "text", None), (None, "...", "en")], "doc_id long, text string, lang string")
     model = fit_language_model(docs)
     assert [tuple(r.f) for r in docs.select(language(F.col("text"), model).alias("f")).collect()] == [("und", 0.0, True)] * 3
+
+
+def test_training_sample_is_small_on_the_driver(spark, monkeypatch):
+    """The sample takes fewer bytes than two for each position of its texts, which start two subwords each."""
+    seen = []
+    monkeypatch.setattr(language_id, "train", lambda examples, languages: seen.extend(examples))
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet")).where("lang is not null")
+    fit_language_model(docs)
+    size = sum(memoryview(part).nbytes for example in seen for part in example[2:])
+    assert len(seen) > 100 and 0 < size < 2 * docs.agg(F.sum(F.octet_length("text"))).first()[0]
+
+
+def test_packed_subwords_come_back():
+    buckets, counts = np.array([0, 1, 700, 65_535]), np.array([1, 300, 2, 70_000])
+    found, shares = language_id._unpacked(language_id._packed(buckets, counts))
+    assert found.tolist() == buckets.tolist()
+    assert shares.tolist() == (counts / counts.sum()).astype(np.float32).tolist()
